@@ -41,9 +41,12 @@ def parse_iso_date(c) -> Column:
 
 
 def date_key(d) -> Column:
-    """yyyyMMdd integer of a date (or timestamp)."""
-    d = _col(d)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    """yyyyMMdd integer of a date (or timestamp).
+
+    Built from one reference to ``d`` so an expensive input (a parse) is
+    evaluated once per row.
+    """
+    return F.date_format(_col(d), "yyyyMMdd").cast("int")
 
 
 def iso_weekday(d) -> Column:

@@ -172,9 +172,11 @@ def sale_lines(
     fit 20 digits become null. Extra columns (``_ingested_at``, ``status``,
     ``removed_at``, ``sale_time``, ``_known_product``) serve the loads.
     """
+    # Parsed once per sale, below the explode, rather than once per item.
+    timed = sales.withColumn("_sale_time", parse_iso_timestamp("sale_date"))
     items = explode_items(
-        sales,
-        keep=["id", "sale_date", "store_id", "client_id", "status", "_ingested_at"],
+        timed,
+        keep=["id", "_sale_time", "store_id", "client_id", "status", "_ingested_at"],
         fields=SALE_ITEM_FIELDS,
     )
     cat = _catalog_values(catalog)
@@ -186,7 +188,7 @@ def sale_lines(
         unit_cost = F.col("_cat_cost")
     else:
         raise ValueError(f"unknown cost_basis {cost_basis!r}")
-    sale_time = parse_iso_timestamp("sale_date")
+    sale_time = F.col("_sale_time")
     step = j.select(
         F.col("id").alias("sale_id"),
         "line_no",
@@ -275,9 +277,10 @@ def build_fact_stock(stock: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def transfer_lines(relocations: DataFrame) -> DataFrame:
     """One row per transferred item, header columns carried through the explode."""
+    dated = relocations.withColumn("_date_key", date_key(parse_iso_date("distribution_date")))
     items = explode_items(
-        relocations,
-        keep=["id", "from_store_id", "to_store_id", "distribution_date", "status", "_ingested_at"],
+        dated,
+        keep=["id", "from_store_id", "to_store_id", "_date_key", "status", "_ingested_at"],
         fields=TRANSFER_ITEM_FIELDS,
     )
     return items.select(
@@ -285,7 +288,7 @@ def transfer_lines(relocations: DataFrame) -> DataFrame:
         "line_no",
         "from_store_id",
         "to_store_id",
-        date_key(parse_iso_date("distribution_date")).alias("date_key"),
+        F.col("_date_key").alias("date_key"),
         "product_id",
         "quantity",
         "status",
