@@ -225,7 +225,7 @@ def expire_by_age(spark: SparkSession, root: str, run_ts: dt.datetime, days: int
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/silver").select(
         "path", "modificationTime"
     )
-    table = F.regexp_extract("path", r"/silver/([^/]+)/", 1)
+    table = F.regexp_extract("path", r"/silver/([^/]+)/[^/]+$", 1)
     ages = files.groupBy(table.alias("table_name")).agg(F.max("modificationTime").alias("last_written"))
     cutoff = F.lit(run_ts - dt.timedelta(days=days)).cast("timestamp")
     report = ages.withColumn("expired", F.col("last_written") < cutoff).withColumn(
