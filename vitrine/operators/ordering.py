@@ -63,3 +63,21 @@ def global_rank(df: DataFrame, value_col: str, out_col: str, descending: bool =
     ranked = running_total_before(counts, value_col, "_cnt", "_before", descending=descending, ranges=ranges)
     ranked = ranked.select(value_col, (F.col("_before") + 1).cast("int").alias(out_col))
     return df.join(ranked, df[value_col].eqNullSafe(ranked[value_col]), "left").drop(ranked[value_col])
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Greatest ``value_col`` over rows whose ``order_col`` (a timestamp) is strictly smaller.
+
+    Rows are blocked by hour of ``order_col``: block maxima (one row per hour)
+    get a running maximum, and each block computes its own strictly-earlier
+    maximum in parallel.
+    """
+    t = df.withColumns(
+        {"_om": F.unix_micros(F.col(order_col).cast("timestamp")), "_blk": F.date_trunc("hour", F.col(order_col))}
+    )
+    blocks = t.groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_blk", F.max("_bmax").over(before).alias("_prev_blocks"))
+    inside = Window.partitionBy("_blk").orderBy("_om").rangeBetween(Window.unboundedPreceding, -1)
+    t = t.withColumn("_in_block", F.max(value_col).over(inside)).join(F.broadcast(blocks), "_blk")
+    return t.withColumn(out_col, F.greatest("_prev_blocks", "_in_block")).drop("_om", "_blk", "_prev_blocks", "_in_block")

@@ -28,6 +28,7 @@ def upsert(
     newer_by: str | None = None,
     key_name: str | None = None,
     key_order: Sequence[str] | None = None,
+    next_key: int | None = None,
 ) -> DataFrame:
     """Apply one batch to a stored table.
 
@@ -37,8 +38,9 @@ def upsert(
       it changes only when the batch value of that column is strictly greater;
     * a stored key absent from the batch stays as it is.
 
-    New rows get surrogate keys ``key_name`` after the current maximum, in
-    ``key_order``. ``batch`` must hold one row per key.
+    New rows get surrogate keys ``key_name`` after the current maximum (or from
+    ``next_key`` when the caller tracks it), in ``key_order``. ``batch`` must
+    hold one row per key.
     """
     t = target.withColumn("_in_t", F.lit(True))
     b = batch.withColumn("_in_b", F.lit(True))
@@ -68,7 +70,10 @@ def upsert(
     merged = j.select(*out, (~in_t).alias("_new"), F.col(f"_t_{key_name}").alias("_old_key") if key_name else F.lit(None).alias("_old_key"))
     if key_name is None:
         return merged.drop("_new", "_old_key")
-    start = target.agg(F.coalesce(F.max(key_name), F.lit(0)).alias("_max")).select((F.col("_max") + 1).alias("_start"))
+    if next_key is not None:
+        start = target.sparkSession.range(1).select(F.lit(next_key).cast("long").alias("_start"))
+    else:
+        start = target.agg(F.coalesce(F.max(key_name), F.lit(0)).alias("_max")).select((F.col("_max") + 1).alias("_start"))
     # One-row table attached by an equi-join on a constant: the next free key.
     start = start.withColumn("_g", F.lit(0))
     new_rows = merged.where("_new").withColumn("_g", F.lit(0)).join(F.broadcast(start), "_g")
