@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.money import money, rounded_ratio, to_cents
 from vitrine.functions.text import normalize_status
-from vitrine.functions.timestamps import parse_iso_date, week_start
+from vitrine.functions.timestamps import calendar_columns, parse_iso_date, week_start
 from vitrine.operators.ordering import global_rank, running_total_before
 from vitrine.operators.versions import keep_top, latest_catalog
 from vitrine.operators.items import explode_items
-from vitrine.plans.silver import build_fact_sales, build_fact_stock, calendar_from, current_sales
+from vitrine.plans.silver import build_fact_sales, build_fact_stock, current_sales
 from vitrine.plans.warehouse import (
     replay_dim_customer,
     replay_dim_product,
@@ -33,16 +33,30 @@ from vitrine.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 
+CALENDAR_NAMES = ["date_key", "full_date", "year", "quarter", "month", "week", "day", "weekday", "is_weekend"]
+
 WEEKLY_COLUMNS = [
     "year", "week", "week_start", "line_count", "quantity", "revenue", "cost", "profit", "avg_margin",
     "prev_revenue", "prev_profit",
 ]
 
 
-def sales_with_days(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Warehouse lines with their calendar day (inner join on date_key)."""
-    cal = calendar.select("date_key", F.col("full_date").alias("day"), "year", "week", "weekday", "is_weekend")
-    return lines.join(cal, "date_key")
+def sales_with_days(lines: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Warehouse lines with their calendar day.
+
+    With a calendar table, an inner join on ``date_key``. Without one, the
+    day's columns are derived from ``date_key`` by the same rules that build
+    the calendar; warehouse lines only ever carry keys of calendar days, so
+    both give the same rows, and deriving saves recomputing the calendar.
+    """
+    if calendar is not None:
+        cal = calendar.select("date_key", F.col("full_date").alias("day"), "year", "week", "weekday", "is_weekend")
+        return lines.join(cal, "date_key")
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    parts = {c: col for c, col in zip(CALENDAR_NAMES, calendar_columns(day))}
+    return lines.where(F.col("date_key").isNotNull()).withColumns(
+        {"day": day, **{c: parts[c] for c in ("year", "week", "weekday", "is_weekend")}}
+    )
 
 
 def _mean_margin():
@@ -381,9 +395,14 @@ def build_price_deviation(checkouts: DataFrame, catalog: DataFrame) -> DataFrame
 class WarehouseView:
     """The warehouse tables over one folder of landing tables, built lazily once per runner."""
 
+    # The calendar is the one these landing tables define, so loads need not
+    # build it (see ``with_calendar_flag``) and day columns of warehouse lines
+    # are derived from their date keys.
+    calendar = None
+    days = None
+
     def __init__(self, spark: SparkSession, base_dir: str):
         self.raw = RawTables(spark, base_dir)
-        self.calendar = calendar_from(self.raw)
 
     def sales(self) -> DataFrame:
         return warehouse_sales(self.raw, calendar=self.calendar)
@@ -403,22 +422,22 @@ class WarehouseView:
 
 def weekly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return _newest_first(build_weekly_sales(w.sales(), w.calendar))
+    return _newest_first(build_weekly_sales(w.sales(), w.days))
 
 
 def sales_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return _newest_first(build_sales_growth(build_weekly_sales(w.sales(), w.calendar)))
+    return _newest_first(build_sales_growth(build_weekly_sales(w.sales(), w.days)))
 
 
 def last_n_weeks(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return build_last_n_weeks(build_weekly_sales(w.sales(), w.calendar), n)
+    return build_last_n_weeks(build_weekly_sales(w.sales(), w.days), n)
 
 
 def sales_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return build_sales_year_over_year(w.sales(), w.calendar)
+    return build_sales_year_over_year(w.sales(), w.days)
 
 
 def store_performance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -438,12 +457,12 @@ def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_products_recent(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return build_top_products_recent(w.sales(), w.calendar, w.products(), as_of, k)
+    return build_top_products_recent(w.sales(), w.days, w.products(), as_of, k)
 
 
 def monthly_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return build_monthly_store_sales(w.sales(), w.calendar)
+    return build_monthly_store_sales(w.sales(), w.days)
 
 
 def sales_cube_store_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,7 +477,7 @@ def customer_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return build_customer_revenue(w.sales(), w.calendar)
+    return build_customer_revenue(w.sales(), w.days)
 
 
 def basket_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -467,7 +486,7 @@ def basket_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekday_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return build_weekday_sales(w.sales(), w.calendar)
+    return build_weekday_sales(w.sales(), w.days)
 
 
 def product_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -476,12 +495,12 @@ def product_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def moving_average_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return build_moving_average_daily_revenue(w.sales(), w.calendar)
+    return build_moving_average_daily_revenue(w.sales(), w.days)
 
 
 def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return build_customer_cohort_retention(w.sales(), w.calendar)
+    return build_customer_cohort_retention(w.sales(), w.days)
 
 
 def current_stock_value(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -492,7 +511,7 @@ def current_stock_value(spark: SparkSession, base_dir: str) -> DataFrame:
 def dead_stock(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
     w = WarehouseView(spark, base_dir)
     current = build_current_stock_value(w.stock(), w.stores(), w.products())
-    return build_dead_stock(current, w.sales(), w.calendar, as_of, days)
+    return build_dead_stock(current, w.sales(), w.days, as_of, days)
 
 
 def revenue_by_store(spark: SparkSession, base_dir: str) -> DataFrame:

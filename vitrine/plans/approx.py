@@ -94,7 +94,7 @@ def build_approx_heavy_products(lines: DataFrame, share: float = HEAVY_SHARE, ca
 
 def approx_distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WarehouseView(spark, base_dir)
-    return build_approx_distinct_buyers(w.sales(), w.calendar)
+    return build_approx_distinct_buyers(w.sales(), w.days)
 
 
 def approx_ticket_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -169,12 +169,12 @@ def warehouse_builders(raw: RawTables) -> dict[str, Callable[[], DataFrame]]:
         "dim_customer": lambda: warehouse.replay_dim_customer(raw.shoppers),
         "dim_store": lambda: warehouse.replay_dim_store(raw.shops),
         "dim_product": lambda: warehouse.replay_dim_product(raw.product_catalog, raw.product_groups),
-        "fact_stock": lambda: warehouse.warehouse_stock(raw, with_keys=True, calendar=cal),
-        "fact_sales": lambda: warehouse.replay_fact_sales(warehouse.sales_inputs(raw, cal)).select(
+        "fact_stock": lambda: warehouse.warehouse_stock(raw, with_keys=True),
+        "fact_sales": lambda: warehouse.replay_fact_sales(warehouse.sales_inputs(raw)).select(
             *warehouse.FACT_SALES_WAREHOUSE_COLUMNS
         ),
         "fact_transfers": lambda: warehouse.replay_fact_transfers(
-            warehouse.checked_transfer_rows(raw.relocations, raw.product_catalog, raw.shops, cal)
+            warehouse.checked_transfer_rows(raw.relocations, raw.product_catalog, raw.shops)
         ),
     }
 

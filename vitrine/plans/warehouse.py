@@ -26,7 +26,6 @@ from vitrine.functions.text import classify_tax_id
 from vitrine.operators.upsert import replay_upserts
 from vitrine.operators.versions import keep_top
 from vitrine.plans.silver import (
-    calendar_from,
     catalog_with_categories,
     current_readings,
     sale_lines,
@@ -58,6 +57,20 @@ def id_flags(ids: DataFrame, id_col: str, alias: str, flag: str) -> DataFrame:
     return ids.select(F.col(id_col).alias(alias)).where(F.col(alias).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
+def with_calendar_flag(df: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    """Add ``_date_ok``: whether the row's ``date_key`` is a day of ``calendar``.
+
+    ``calendar=None`` means the calendar spans the landing tables the rows come
+    from. It runs from the least to the greatest parseable date over those
+    tables, and a row's own date is one of them, so every parsed date is in
+    it: the check needs no calendar, and the four date scans are saved.
+    """
+    if calendar is None:
+        return df.withColumn("_date_ok", F.when(F.col("date_key").isNotNull(), F.lit(True)))
+    days = calendar.select(F.col("date_key").alias("_dk"), F.lit(True).alias("_date_ok"))
+    return df.join(days, df["date_key"] == days["_dk"], "left").drop("_dk")
+
+
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
     """Sorted distinct codes of the failing checks (an empty array when all pass)."""
     codes = F.array(*[F.when(cond, F.lit(code)) for code, cond in checks])
@@ -73,7 +86,7 @@ def checked_sale_lines(
     catalog: DataFrame,
     shops: DataFrame,
     shoppers: DataFrame,
-    calendar: DataFrame,
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """Lines of every landed sale version with ``loaded_at`` and their rejection ``reasons``.
 
@@ -82,9 +95,8 @@ def checked_sale_lines(
     its margin (rounded to 2 places) is below 1000 in magnitude.
     """
     lines = sale_lines(checkouts, catalog).withColumn("loaded_at", F.col("_ingested_at"))
-    days = calendar.select(F.col("date_key").alias("_dk"), F.lit(True).alias("_date_ok"))
     lines = (
-        lines.join(days, lines["date_key"] == days["_dk"], "left")
+        with_calendar_flag(lines, calendar)
         .join(id_flags(shops, "id", "_sk", "_store_ok"), F.col("store_id") == F.col("_sk"), "left")
         .join(id_flags(shoppers, "id", "_ck", "_customer_ok"), F.col("customer_id") == F.col("_ck"), "left")
     )
@@ -152,8 +164,8 @@ def quarantined_sales(checked: DataFrame) -> DataFrame:
 
 
 def sales_inputs(raw: RawTables, calendar: DataFrame | None = None) -> DataFrame:
-    cal = calendar if calendar is not None else calendar_from(raw)
-    return checked_sale_lines(raw.checkouts, raw.product_catalog, raw.shops, raw.shoppers, cal)
+    """Checked sales lines; without a calendar, the one these landing tables define."""
+    return checked_sale_lines(raw.checkouts, raw.product_catalog, raw.shops, raw.shoppers, calendar)
 
 
 def warehouse_sales(raw: RawTables, with_keys: bool = False, calendar: DataFrame | None = None) -> DataFrame:
@@ -166,7 +178,9 @@ def warehouse_sales(raw: RawTables, with_keys: bool = False, calendar: DataFrame
 # Stock
 # ----------------------------------------------------------------------------
 
-def checked_stock_rows(stock: DataFrame, catalog: DataFrame, shops: DataFrame, calendar: DataFrame) -> DataFrame:
+def checked_stock_rows(
+    stock: DataFrame, catalog: DataFrame, shops: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
     """Each reading's version as of each nightly batch, with fact_stock values and ``reasons``.
 
     A batch carries a reading's latest version landed that day. Quantities
@@ -186,8 +200,7 @@ def checked_stock_rows(stock: DataFrame, catalog: DataFrame, shops: DataFrame, c
         F.col("_ingested_at").alias("loaded_at"), "_row_pos", "_batch", "_cat_id",
     )
     rows = own.join(series, own["stock_id"] == series["_sid"], "left").drop("_sid")
-    days = calendar.select(F.col("date_key").alias("_dk"), F.lit(True).alias("_date_ok"))
-    rows = rows.join(days, rows["date_key"] == days["_dk"], "left").join(
+    rows = with_calendar_flag(rows, calendar).join(
         id_flags(shops, "id", "_sk", "_store_ok"), F.col("store_id") == F.col("_sk"), "left"
     )
     checks = [
@@ -233,21 +246,21 @@ def replay_fact_stock(checked: DataFrame, with_keys: bool = True) -> DataFrame:
 
 
 def warehouse_stock(raw: RawTables, with_keys: bool = False, calendar: DataFrame | None = None) -> DataFrame:
-    cal = calendar if calendar is not None else calendar_from(raw)
-    return replay_fact_stock(checked_stock_rows(raw.stock_readings, raw.product_catalog, raw.shops, cal), with_keys)
+    return replay_fact_stock(checked_stock_rows(raw.stock_readings, raw.product_catalog, raw.shops, calendar), with_keys)
 
 
 # ----------------------------------------------------------------------------
 # Transfers
 # ----------------------------------------------------------------------------
 
-def checked_transfer_rows(relocations: DataFrame, catalog: DataFrame, shops: DataFrame, calendar: DataFrame) -> DataFrame:
+def checked_transfer_rows(
+    relocations: DataFrame, catalog: DataFrame, shops: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
     """Transfer items with ``loaded_at`` and their rejection ``reasons``."""
     rows = transfer_lines(relocations).withColumn("loaded_at", F.col("_ingested_at"))
-    days = calendar.select(F.col("date_key").alias("_dk"), F.lit(True).alias("_date_ok"))
     products = id_flags(catalog, "id", "_pk", "_product_ok")
     rows = (
-        rows.join(days, rows["date_key"] == days["_dk"], "left")
+        with_calendar_flag(rows, calendar)
         .join(products, F.col("product_id") == F.col("_pk"), "left")
         .join(id_flags(shops, "id", "_fk", "_from_ok"), F.col("from_store_id") == F.col("_fk"), "left")
         .join(id_flags(shops, "id", "_tk", "_to_ok"), F.col("to_store_id") == F.col("_tk"), "left")
@@ -391,7 +404,7 @@ def upsert_fact_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_fact_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = RawTables(spark, base_dir)
-    checked = checked_transfer_rows(raw.relocations, raw.product_catalog, raw.shops, calendar_from(raw))
+    checked = checked_transfer_rows(raw.relocations, raw.product_catalog, raw.shops)
     return replay_fact_transfers(checked).select(
         "transfer_sk", "transfer_id", "line_no", "date_key", "from_store_id", "to_store_id", "product_id",
         "quantity", "status", "loaded_at",
