@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import global_rank, running_max_before, running_total_before
 from vitrine.plans import approx
-from vitrine.plans.analytics import WarehouseView
+from vitrine.plans.analytics import WarehouseView, sales_with_days
 
 
 def test_global_rank_equals_sql_rank(spark):
@@ -36,9 +36,9 @@ def test_running_max_before_is_strict(spark):
 
 def test_approximate_queries_meet_their_bounds(spark, sf001):
     w = WarehouseView(spark, sf001)
-    lines, cal = w.sales(), w.calendar
+    lines, cal = w.sales(), None
     exact = (
-        lines.join(cal.select("date_key", F.trunc("full_date", "month").alias("month")), "date_key")
+        sales_with_days(lines).withColumn("month", F.trunc("day", "month"))
         .groupBy("store_id", "month").agg(F.count_distinct("customer_id").alias("n"))
     )
     est = approx.build_approx_distinct_buyers(lines, cal)
