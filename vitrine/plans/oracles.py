@@ -132,6 +132,68 @@ accepted_sales AS (
 )"""
 
 
+CTE["warehouse_stores"] = """
+warehouse_stores AS (
+  SELECT row_number() OVER (ORDER BY first_day, id) AS store_sk, id AS store_id, store_name, store_address, loaded_at
+  FROM (
+    SELECT id, name AS store_name, address AS store_address, _ingested_at AS loaded_at,
+           min(CAST(_ingested_at AS DATE)) OVER (PARTITION BY id) AS first_day
+    FROM shops
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY CAST(_ingested_at AS DATE) DESC, _row_pos DESC) = 1
+  )
+)"""
+
+CTE["warehouse_products"] = """
+one_group AS (
+  SELECT id, min({'n': name, 'd': description}) AS g FROM product_groups GROUP BY id
+),
+warehouse_products AS (
+  SELECT row_number() OVER (ORDER BY first_day, p.id) AS product_sk, p.id AS product_id, p.name AS product_name,
+         p.description AS product_description, p.category_id, g.g.n AS category_name, g.g.d AS category_description,
+         CAST(p.sale_price AS DECIMAL(10,2)) AS sale_price, CAST(p.cost_price AS DECIMAL(10,2)) AS cost_price,
+         p.active, p.first_loaded AS loaded_at
+  FROM (
+    SELECT *, min(CAST(_ingested_at AS DATE)) OVER (PARTITION BY id) AS first_day,
+           first(_ingested_at ORDER BY CAST(_ingested_at AS DATE), _row_pos DESC) OVER (PARTITION BY id) AS first_loaded
+    FROM product_catalog
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY CAST(_ingested_at AS DATE) DESC, _row_pos DESC) = 1
+  ) p LEFT JOIN one_group g ON g.id = p.category_id
+)"""
+
+CTE["warehouse_stock"] = f"""
+current_readings AS (
+  SELECT * FROM stock_readings QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC, _row_pos DESC) = 1
+),
+reading_series AS (
+  SELECT r.id, CAST(COALESCE(prev, 0) AS INTEGER) AS opening_qty,
+         CAST(COALESCE(greatest(quantity - prev, 0), 0) AS INTEGER) AS inflow,
+         CAST(COALESCE(greatest(prev - quantity, 0), 0) AS INTEGER) AS outflow,
+         CAST(COALESCE(prev, 0) * CAST(c.cost_price AS DECIMAL(10,2)) AS DECIMAL(10,2)) AS opening_value
+  FROM (SELECT *, lag(quantity) OVER (PARTITION BY store_id, product_id ORDER BY _row_pos, id) AS prev FROM current_readings) r
+  LEFT JOIN latest_catalog c ON c.id = r.product_id
+),
+day_versions AS (
+  SELECT v.id AS stock_id, v.store_id, v.product_id, {date_key(iso_date('v.updated_at'))} AS date_key,
+         v.quantity AS closing_qty, CAST(v.quantity * CAST(c.cost_price AS DECIMAL(10,2)) AS DECIMAL(10,2)) AS closing_value,
+         v._ingested_at AS loaded_at, v._row_pos, c.id IS NOT NULL AS known_product
+  FROM stock_readings v LEFT JOIN latest_catalog c ON c.id = v.product_id
+  QUALIFY row_number() OVER (PARTITION BY v.id, CAST(v._ingested_at AS DATE) ORDER BY v._ingested_at DESC, v._row_pos DESC) = 1
+),
+accepted_stock AS (
+  SELECT d.*, s.opening_qty, s.inflow, s.outflow, s.opening_value,
+         min(CAST(d.loaded_at AS DATE)) OVER (PARTITION BY d.stock_id) AS first_day
+  FROM day_versions d LEFT JOIN reading_series s ON s.id = d.stock_id
+  WHERE d.date_key IS NOT NULL AND d.store_id IN (SELECT id FROM shops) AND d.known_product
+    AND d.closing_qty IS NOT NULL AND d.closing_value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY d.stock_id ORDER BY d.loaded_at DESC, d._row_pos DESC) = 1
+),
+warehouse_stock AS (
+  SELECT row_number() OVER (ORDER BY first_day, stock_id) AS stock_sk, stock_id, store_id, product_id, date_key,
+         opening_qty, closing_qty, inflow, outflow, opening_value, closing_value, loaded_at
+  FROM accepted_stock
+)"""
+
+
 def with_ctes(names: list[str], body: str) -> str:
     return "WITH " + ",".join(CTE[n] for n in names) + "\n" + body
 

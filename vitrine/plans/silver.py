@@ -270,6 +270,19 @@ def stock_series(readings: DataFrame, catalog: DataFrame, order_by=("_row_pos",
     )
 
 
+def reading_values(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each reading's own date key, closing quantity and value (no series context)."""
+    cat = _catalog_values(catalog).select("_cat_id", "_cat_cost")
+    r = readings.join(cat, readings["product_id"] == cat["_cat_id"], "left")
+    return r.select(
+        "*",
+        F.col("id").alias("stock_id"),
+        date_key(parse_iso_date("updated_at")).alias("date_key"),
+        F.col("quantity").alias("closing_qty"),
+        money(F.col("quantity") * F.col("_cat_cost")).alias("closing_value"),
+    )
+
+
 def build_fact_stock(stock: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per reading (current version) with its stock movement and value."""
     return stock_series(current_readings(stock), catalog).select(*FACT_STOCK_COLUMNS)

@@ -28,6 +28,7 @@ from vitrine.operators.versions import keep_top
 from vitrine.plans.silver import (
     catalog_with_categories,
     current_readings,
+    reading_values,
     sale_lines,
     stock_series,
     transfer_lines,
@@ -195,7 +196,7 @@ def checked_stock_rows(
         ["id", "_batch"],
         [F.col("_ingested_at").desc(), F.col("_row_pos").desc()],
     )
-    own = stock_series(versions, catalog).select(
+    own = reading_values(versions, catalog).select(
         "stock_id", "store_id", "product_id", "date_key", "closing_qty", "closing_value",
         F.col("_ingested_at").alias("loaded_at"), "_row_pos", "_batch", "_cat_id",
     )
