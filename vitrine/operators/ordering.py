@@ -61,8 +61,9 @@ def global_rank(df: DataFrame, value_col: str, out_col: str, descending: bool =
     """SQL ``rank()`` over the whole table by one column: equal values share a rank, the next skips."""
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt"))
     ranked = running_total_before(counts, value_col, "_cnt", "_before", descending=descending, ranges=ranges)
-    ranked = ranked.select(value_col, (F.col("_before") + 1).cast("int").alias(out_col))
-    return df.join(ranked, df[value_col].eqNullSafe(ranked[value_col]), "left").drop(ranked[value_col])
+    ranked = ranked.select(F.col(value_col).alias("_rv"), (F.col("_before") + 1).cast("int").alias(out_col))
+    joined = df.join(ranked, df[value_col].eqNullSafe(ranked["_rv"]), "left")
+    return joined.select(*[df[c] for c in df.columns], out_col)
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:

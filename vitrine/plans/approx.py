@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.plans.analytics import WarehouseView, sales_with_days
+from vitrine.session import ship_with_tasks
 
 HLL_RSD = 0.01  # relative standard deviation of the distinct-count sketch
 EXACT_BELOW = 1000  # estimates under this are recounted exactly
@@ -103,3 +104,6 @@ def approx_ticket_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_approx_heavy_products(WarehouseView(spark, base_dir).sales())
+
+
+ship_with_tasks(__name__)

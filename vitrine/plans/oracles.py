@@ -194,6 +194,34 @@ warehouse_stock AS (
 )"""
 
 
+CTE["sales_days"] = """
+sales_days AS (
+  SELECT s.*, c.full_date AS day, c.year, c.week, c.weekday, c.is_weekend
+  FROM accepted_sales s JOIN calendar c ON c.date_key = s.date_key
+)"""
+
+CTE["warehouse_customers"] = """
+warehouse_customers AS (
+  SELECT id AS customer_id,
+         CASE length(cpf_cnpj) WHEN 11 THEN 'Pessoa Física' WHEN 14 THEN 'Pessoa Jurídica' ELSE 'Não Classificado' END AS customer_type
+  FROM shoppers
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY CAST(_ingested_at AS DATE) DESC, _row_pos DESC) = 1
+)"""
+
+CTE["transfer_lines"] = f"""
+transfer_lines AS (
+  SELECT id AS transfer_id, line_no, from_store_id, to_store_id, {date_key(iso_date('distribution_date'))} AS date_key,
+         CASE WHEN line_no IS NOT NULL THEN items[line_no].product_id END AS product_id,
+         CASE WHEN line_no IS NOT NULL THEN items[line_no].quantity END AS quantity, status
+  FROM (SELECT *, unnest(CASE WHEN len(items) > 0 THEN range(1, len(items) + 1) ELSE [NULL] END) AS line_no FROM relocations)
+)"""
+
+CTE["receipts"] = f"""
+receipts AS (
+  SELECT *, {iso_date('entry_date')} AS entry_day FROM (SELECT DISTINCT * FROM goods_receipts)
+)"""
+
+
 def with_ctes(names: list[str], body: str) -> str:
     return "WITH " + ",".join(CTE[n] for n in names) + "\n" + body
 

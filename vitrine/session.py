@@ -6,8 +6,10 @@ is converted through the session time zone, which must be UTC.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -45,3 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/vitrine/{purpose}/{uuid.uuid4().hex}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the named module's functions to Python workers by value.
+
+    Functions run inside tasks (grouped pandas maps, stateful functions, data
+    source readers) are then usable on executors that do not have this
+    package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

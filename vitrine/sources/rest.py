@@ -15,6 +15,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from vitrine.session import ship_with_tasks
 
 # The entity endpoints of the store API, in the order the nightly run calls them.
 ENTITIES = [
@@ -89,3 +90,6 @@ def fetch_endpoints(spark: SparkSession, base_url: str, entities=None, retries:
     if entities is not None:
         reader = reader.option("entities", json.dumps(list(entities)))
     return reader.load()
+
+
+ship_with_tasks(__name__)
