@@ -216,6 +216,28 @@ def nightly(spark: SparkSession, base_dir: str, root: str, run_ts: dt.datetime)
     return spark.createDataFrame(rows, "stage string, table_name string, row_count bigint, status string")
 
 
+def extract_and_land(
+    spark: SparkSession, base_url: str, bronze_root: str, run_ts: dt.datetime, entities=None, suffix: str = ""
+) -> DataFrame:
+    """Fetch the API's entity endpoints and land every valid body as this run's snapshots.
+
+    One failed endpoint does not stop the others; its row reports the error.
+    The fetched rows are written once (as this run's payload table) before
+    landing, so a body is fetched once even though landing reads it twice.
+    """
+    from vitrine.sources.rest import fetch_endpoints
+
+    fetched = fetch_endpoints(spark, base_url, entities, suffix=suffix)
+    payloads = fetched.select(
+        F.xxhash64("entity", F.lit(run_ts)).alias("payload_id"), "entity",
+        F.lit(run_ts).cast("timestamp_ntz").alias("run_at"), "fetched_at", F.col("attempts").alias("attempt"),
+        "http_status", "error", F.col("payload").alias("body"),
+    )
+    payload_path = f"{bronze_root}/_payloads/run={run_ts.strftime('%Y%m%dT%H%M%S')}"
+    payloads.write.mode("overwrite").parquet(payload_path)
+    return bronze.land(spark.read.parquet(payload_path), bronze_root)
+
+
 def expire_by_age(spark: SparkSession, root: str, run_ts: dt.datetime, days: int = 30, delete: bool = True) -> DataFrame:
     """Derived tables under ``root/silver`` last written strictly more than ``days`` days before the run.
 

@@ -9,6 +9,7 @@ views over the stored tables, so ``spark.sql`` sees tables and views alike.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,59 @@ WAREHOUSE_TABLES = [
     ),
 ]
 
+TEXT_LIMITS = {
+    "dim_customer": {"customer_name": 255, "tax_id": 14, "email": 255, "phone": 20, "customer_type": 20},
+    "dim_store": {"store_name": 255},
+    "dim_product": {"product_name": 255, "category_name": 255},
+    "fact_transfers": {"status": 50},
+}
+
+
+def declared_columns(t: TableSpec) -> list[tuple[str, str]]:
+    """(name, type) pairs of a table's DDL; commas inside a type's parentheses do not split."""
+    parts = re.split(r",\s*(?![^()]*\))", t.columns)
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
+
+
+def spec(name: str) -> TableSpec:
+    return next(t for t in WAREHOUSE_TABLES if t.name == name)
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Apply a table's defaults and list each row's violations of its definition.
+
+    Missing columns get their default (never an explicit null); every declared
+    column is cast to its type with ``try_cast``, so a value that does not fit
+    (numeric overflow) becomes null and is reported; required columns must be
+    non-null and text must fit its length. Adds ``violations``, an array of
+    codes such as ``null:tax_id``, ``overflow:revenue`` or ``too_long:status``.
+    """
+    t = spec(table)
+    declared = declared_columns(t)
+    out = df
+    for col, _ in declared:
+        if col not in out.columns:
+            out = out.withColumn(col, F.lit(t.defaults.get(col)))
+    checks = []
+    cast_cols = []
+    for col, typ in declared:
+        cast = F.col(col).try_cast(typ)
+        cast_cols.append(cast.alias(col))
+        checks.append(F.when(F.col(col).isNotNull() & cast.isNull(), F.lit(f"overflow:{col}")))
+        if col in t.required:
+            checks.append(F.when(F.col(col).isNull(), F.lit(f"null:{col}")))
+        limit = TEXT_LIMITS.get(table, {}).get(col)
+        if limit:
+            checks.append(F.when(F.length(col) > limit, F.lit(f"too_long:{col}")))
+    violations = F.array_compact(F.array(*checks))
+    return out.select(*cast_cols, violations.alias("violations"))
+
+
+def duplicate_keys(df: DataFrame, keys) -> DataFrame:
+    """Business-key values held by more than one row, with their row count."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+
+
 VIEWS = ["weekly_sales", "sales_growth", "store_performance", "top_categories", "top_products", "current_stock_value"]
 
 
@@ -117,7 +171,7 @@ def setup_warehouse(spark: SparkSession, root: str) -> DataFrame:
     register_views(spark, root)
     rows = []
     for spec in WAREHOUSE_TABLES:
-        cols = [c.strip().split(" ")[0] for c in spec.columns.split(",")]
+        cols = [name for name, _ in declared_columns(spec)]
         rows.append((spec.name, spec.kind, cols, list(spec.key), list(spec.business_key), list(spec.required)))
     for view in VIEWS:
         rows.append((view, "view", spark.table(view).columns, [], [], []))

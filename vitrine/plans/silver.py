@@ -142,6 +142,32 @@ def build_dim_date(
     return days.select(*calendar_columns("d", weekend_days))
 
 
+EXTENDED_CALENDAR_START = dt.date(2020, 1, 1)
+EXTENDED_CALENDAR_DAYS = 3653  # ten years: 2020-01-01 to 2029-12-31
+
+
+def build_extended_calendar(
+    spark: SparkSession, start: dt.date = EXTENDED_CALENDAR_START, days: int = EXTENDED_CALENDAR_DAYS
+) -> DataFrame:
+    """A fixed calendar of ``days`` days from ``start`` with names and period starts.
+
+    Adds English day and month names, a Saturday-and-Sunday weekend, and the
+    Monday, month, quarter and year each day falls in. Generated by
+    ``spark.range``, so it spreads over tasks like any other table.
+    """
+    d = F.date_add(F.lit(start), F.col("id").cast("int"))
+    base = spark.range(days).select(d.alias("d"))
+    return base.select(
+        *calendar_columns("d", weekend_days=(6, 7)),
+        F.date_format("d", "EEEE").alias("day_name"),
+        F.date_format("d", "MMMM").alias("month_name"),
+        F.date_sub("d", F.weekday("d")).alias("week_start"),
+        F.trunc("d", "month").alias("month_start"),
+        F.trunc("d", "quarter").alias("quarter_start"),
+        F.trunc("d", "year").alias("year_start"),
+    )
+
+
 # ----------------------------------------------------------------------------
 # Facts
 # ----------------------------------------------------------------------------
