@@ -222,6 +222,41 @@ receipts AS (
 )"""
 
 
+CTE["daily_snapshot"] = f"""
+snapshot_readings AS (
+  SELECT r.id, r.store_id, r.product_id, r.quantity, {iso_ts('r.updated_at')} AS ts,
+         CAST(c.cost_price AS DECIMAL(10,2)) AS avg_cost
+  FROM (SELECT * FROM stock_readings
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC, _row_pos DESC) = 1) r
+  JOIN latest_catalog c ON c.id = r.product_id
+  WHERE r.store_id IS NOT NULL AND r.quantity IS NOT NULL AND {iso_ts('r.updated_at')} IS NOT NULL
+),
+daily_last AS (
+  SELECT store_id, product_id, CAST(ts AS DATE) AS day, quantity, avg_cost FROM snapshot_readings
+  QUALIFY row_number() OVER (PARTITION BY store_id, product_id, CAST(ts AS DATE) ORDER BY ts DESC, id DESC) = 1
+),
+snapshot_grid AS (
+  SELECT p.store_id, p.product_id, CAST(g.d AS DATE) AS snapshot_date
+  FROM (SELECT store_id, product_id, min(day) AS first_day FROM daily_last GROUP BY 1, 2) p
+  JOIN (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS d FROM daily_last) g ON CAST(g.d AS DATE) >= p.first_day
+),
+snapshot_closing AS (
+  SELECT g.snapshot_date, g.store_id, g.product_id, l.quantity AS closing_qty, l.avg_cost,
+         CAST(l.quantity * l.avg_cost AS DECIMAL(20,2)) AS closing_value
+  FROM snapshot_grid g ASOF JOIN daily_last l
+    ON l.store_id = g.store_id AND l.product_id = g.product_id AND g.snapshot_date >= l.day
+),
+daily_snapshot AS (
+  SELECT snapshot_date, store_id, product_id, opening_qty, closing_qty,
+         CAST(greatest(closing_qty - opening_qty, 0) AS INTEGER) AS inflow,
+         CAST(greatest(opening_qty - closing_qty, 0) AS INTEGER) AS outflow,
+         opening_value, closing_value, avg_cost
+  FROM (SELECT *, CAST(COALESCE(lag(closing_qty) OVER w, 0) AS INTEGER) AS opening_qty,
+               CAST(COALESCE(lag(closing_value) OVER w, 0) AS DECIMAL(20,2)) AS opening_value
+        FROM snapshot_closing WINDOW w AS (PARTITION BY store_id, product_id ORDER BY snapshot_date))
+)"""
+
+
 def with_ctes(names: list[str], body: str) -> str:
     return "WITH " + ",".join(CTE[n] for n in names) + "\n" + body
 
