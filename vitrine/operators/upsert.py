@@ -103,7 +103,9 @@ def replay_upserts(
     ``key_order``), which is what inserting each batch's new keys in order
     gives. One aggregation per key; no per-batch loop.
     """
-    last_ord = F.struct(*[F.col(c) for c in last_order])
+    # Ties on ``last_order`` between different versions go to the greater content
+    # hash, so the choice is the same in every attempt of a task.
+    last_ord = F.struct(*[F.col(c) for c in last_order], F.xxhash64(*[F.col(c) for c in update_cols]))
     aggs = [F.max_by(F.struct(*[F.col(c) for c in update_cols]), last_ord).alias("_last")]
     if first_cols:
         desc_parts = [F.col(batch_col)] + [-F.col(c) for c in last_order if c != batch_col]

@@ -33,9 +33,18 @@ def keep_last(df: DataFrame, keys: Sequence[str], position: str = "_row_pos") ->
     return keep_top(df, keys, [F.col(position).desc()])
 
 
+def content_hash(df: DataFrame):
+    """A hash of every column: a deterministic last tiebreaker between different rows."""
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def current_version(df: DataFrame, key: str = "id", order: Sequence[str] = ("_ingested_at",)) -> DataFrame:
-    """A record's current version: its row with the greatest ``order`` values."""
-    return keep_top(df, [key], [F.col(c).desc() for c in order])
+    """A record's current version: its row with the greatest ``order`` values.
+
+    Different rows tied on ``order`` are told apart by a hash of their
+    content, so a recomputed task (after a lost executor) picks the same row.
+    """
+    return keep_top(df, [key], [*[F.col(c).desc() for c in order], content_hash(df).desc()])
 
 
 def latest_catalog(catalog: DataFrame) -> DataFrame:

@@ -83,10 +83,11 @@ def build_approx_heavy_products(lines: DataFrame, share: float = HEAVY_SHARE, ca
         F.col("product_id").alias("key"), F.col("quantity").cast("long").alias("weight")
     ).where(F.col("key").isNotNull())
     summaries = units.mapInPandas(misra_gries(capacity), "key long, weight long")
-    # At most ``capacity`` candidates per task: a bounded table.
+    # At most ``capacity`` candidates per task; Spark broadcasts them only while
+    # its size estimate allows, and shuffles otherwise.
     candidates = summaries.select("key").distinct()
     total = units.agg(F.sum("weight").alias("_n")).withColumn("_g", F.lit(0))
-    counts = units.join(F.broadcast(candidates), "key", "left_semi").groupBy("key").agg(F.sum("weight").alias("units"))
+    counts = units.join(candidates, "key", "left_semi").groupBy("key").agg(F.sum("weight").alias("units"))
     j = counts.withColumn("_g", F.lit(0)).join(F.broadcast(total), "_g")
     return j.where(F.col("units") > F.col("_n") * share).select(
         F.col("key").alias("product_id"), F.col("units").alias("units_estimate")
