@@ -97,3 +97,41 @@ def test_daily_snapshot_matches_day_by_day_runs(spark):
         stored = stored.unionByName(routines.stock_snapshot_day(stored, stock, cat, day))
         stored = spark.createDataFrame(stored.collect(), bulk.schema)
     assert sorted(stored.collect()) == sorted(bulk.collect())
+
+
+def test_optional_inputs_and_units(spark):
+    no_groups = silver.build_dim_product(b.catalog(spark)).collect()
+    assert all(r.category_name is None for r in no_groups) and len(no_groups) == 3
+    lines = {(r.sale_id, r.line_no): r for r in silver.sale_lines(b.checkouts(spark), None).collect()}
+    assert lines[(1, 2)].unit_price is None and lines[(1, 1)].revenue == D("200.00")
+    pct = {(r.sale_id, r.line_no): r for r in silver.sale_lines(b.checkouts(spark), b.catalog(spark), margin_unit="percent").collect()}
+    assert pct[(1, 2)].margin == 50.0
+    costless = silver.stock_series(silver.current_readings(b.stock(spark)), None).collect()
+    assert all(r.closing_value == D("0.00") for r in costless)
+
+
+def test_iso_week_year_keeps_weeks_whole(spark):
+    # Made-up lines on 2024-12-30 (ISO week 1 of 2025) and 2025-01-02.
+    rows = [(1, 1, 20241230, 1, 7, 101, 1, D("10.00"), D("1.00"), D("0.10")), (2, 1, 20250102, 1, 7, 101, 1, D("20.00"), D("2.00"), D("0.10"))]
+    schema = "sale_id long, line_no int, date_key int, store_id long, customer_id long, product_id long, quantity int, revenue decimal(10,2), profit decimal(10,2), margin decimal(5,2)"
+    lines = spark.createDataFrame(rows, schema).withColumn("cost", F.col("revenue") - F.col("profit"))
+    calendar_years = analytics.build_weekly_sales(lines).collect()
+    iso_years = analytics.build_weekly_sales(lines, week_year="iso").collect()
+    assert sorted((r.year, r.week) for r in calendar_years) == [(2024, 1), (2025, 1)]
+    assert [(r.year, r.week, r.line_count) for r in iso_years] == [(2025, 1, 2)]
+
+
+def test_silver_tables_by_name(spark, sf0001):
+    from vitrine.plans import pipeline
+    from vitrine.session import scratch_dir
+
+    root = scratch_dir(spark, "silver-test")
+    run = dt.datetime(2025, 6, 30)
+    assert pipeline.read_silver(spark, root, "dim_store") is None
+    stores = pipeline.build_silver_table(spark, sf0001, root, "dim_store", run)
+    assert stores.count() == pipeline.read_silver(spark, root, "dim_store", required=True).count()
+    try:
+        pipeline.build_silver_table(spark, sf0001, root, "dim_weather", run)
+        raise AssertionError("unknown table accepted")
+    except ValueError:
+        pass

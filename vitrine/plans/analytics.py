@@ -67,14 +67,20 @@ def _mean_margin():
 # Weekly views
 # ----------------------------------------------------------------------------
 
-def build_weekly_sales(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per (calendar year, ISO week, Monday): totals, mean margin and the previous selling week.
-
-    The year is the calendar year of the day, so a week across New Year splits
-    in two and a (year, week) pair can carry two week starts; the week start
-    breaks those ties. The lag runs over one row per selling week.
+def build_weekly_sales(lines: DataFrame, calendar: DataFrame | None = None, week_year: str = "calendar") -> DataFrame:
+    """Per (year, ISO week, Monday): totals, mean margin and the previous selling week.
+
+    By default the year is the calendar year of the day, as the operational
+    reports have it, so a week across New Year splits in two and a (year,
+    week) pair can carry two week starts; the week start breaks those ties.
+    ``week_year="iso"`` uses the ISO week-numbering year instead, so every
+    week is whole. The lag runs over one row per selling week.
     """
     d = sales_with_days(lines, calendar).withColumn("week_start", week_start("day"))
+    if week_year == "iso":
+        d = d.withColumn("year", F.expr("extract(YEAROFWEEK FROM day)").cast("int"))
+    elif week_year != "calendar":
+        raise ValueError(f"unknown week_year {week_year!r}")
     g = d.groupBy("year", "week", "week_start").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("long").alias("quantity"),

@@ -95,6 +95,28 @@ def silver_builders(raw: RawTables, run_ts: dt.datetime) -> list[tuple[str, Call
     ]
 
 
+def build_silver_table(spark: SparkSession, base_dir: str, root: str, name: str, run_ts: dt.datetime, save: bool = True) -> DataFrame:
+    """Build one silver table by name (and, with ``save``, replace its stored copy); unknown names raise."""
+    builders = dict(silver_builders(RawTables(spark, base_dir), run_ts))
+    if name not in builders:
+        raise ValueError(f"unknown silver table {name!r}; known: {sorted(builders)}")
+    df = builders[name]()
+    if save:
+        df.write.mode("overwrite").parquet(f"{root}/silver/{name}")
+        return spark.read.parquet(f"{root}/silver/{name}")
+    return df
+
+
+def read_silver(spark: SparkSession, root: str, name: str, required: bool = False) -> DataFrame | None:
+    """A saved silver table; ``None`` when missing, unless ``required``, which raises."""
+    try:
+        return spark.read.parquet(f"{root}/silver/{name}")
+    except Exception as exc:
+        if required:
+            raise FileNotFoundError(f"silver table {name!r} has not been built under {root}") from exc
+        return None
+
+
 def build_silver(spark: SparkSession, base_dir: str, root: str, run_ts: dt.datetime) -> DataFrame:
     rows = run_tables(spark, root, "silver", silver_builders(RawTables(spark, base_dir), run_ts))
     kinds = dict(SILVER_TABLES)

@@ -80,9 +80,18 @@ def catalog_with_categories(catalog: DataFrame, groups: DataFrame) -> DataFrame:
     return catalog.join(g, catalog["category_id"] == g["_group_id"], "left").drop("_group_id")
 
 
-def build_dim_product(catalog: DataFrame, groups: DataFrame) -> DataFrame:
-    """Products with category name and description; every catalogue row is kept."""
-    return catalog_with_categories(catalog, groups).select(
+def build_dim_product(catalog: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Products with category name and description; every catalogue row is kept.
+
+    Without a category table the category text is null.
+    """
+    if groups is None:
+        joined = catalog.withColumns(
+            {"category_name": F.lit(None).cast("string"), "category_description": F.lit(None).cast("string")}
+        )
+    else:
+        joined = catalog_with_categories(catalog, groups)
+    return joined.select(
         F.col("id").alias("product_id"),
         F.col("name").alias("product_name"),
         F.col("description").alias("product_description"),
@@ -187,15 +196,18 @@ def current_sales(checkouts: DataFrame) -> DataFrame:
 
 def sale_lines(
     sales: DataFrame,
-    catalog: DataFrame,
+    catalog: DataFrame | None,
     cost_basis: str = "item_total",
+    margin_unit: str = "fraction",
 ) -> DataFrame:
     """One row per item of the given sales rows, with catalogue fallbacks and line measures.
 
     ``cost_basis="item_total"`` takes the item's ``total_price`` as its unit
     cost (the operational system's rule); ``"product_cost"`` takes the
     catalogue cost. Money is computed on 2-place decimals; values that do not
-    fit 20 digits become null. Extra columns (``_ingested_at``, ``status``,
+    fit 20 digits become null. ``margin_unit="percent"`` gives the margin as
+    a percentage instead of a fraction. Without a catalogue there is no price
+    or cost fallback. Extra columns (``_ingested_at``, ``status``,
     ``removed_at``, ``sale_time``, ``_known_product``) serve the loads.
     """
     # Parsed once per sale, below the explode, rather than once per item.
@@ -205,8 +217,14 @@ def sale_lines(
         keep=["id", "_sale_time", "store_id", "client_id", "status", "_ingested_at"],
         fields=SALE_ITEM_FIELDS,
     )
-    cat = _catalog_values(catalog)
-    j = items.join(cat, items["product_id"] == cat["_cat_id"], "left")
+    if catalog is None:
+        j = items.withColumns(
+            {"_cat_id": F.lit(None).cast("long"), "_cat_price": F.lit(None).cast("decimal(10,2)"),
+             "_cat_cost": F.lit(None).cast("decimal(10,2)")}
+        )
+    else:
+        cat = _catalog_values(catalog)
+        j = items.join(cat, items["product_id"] == cat["_cat_id"], "left")
     unit_price = F.coalesce(money("unit_price"), F.col("_cat_price"))
     if cost_basis == "item_total":
         unit_cost = F.coalesce(money("total_price"), F.col("_cat_cost"))
@@ -237,8 +255,11 @@ def sale_lines(
     cost = money(F.col("quantity") * F.col("unit_cost"))
     step = step.withColumns({"revenue": revenue, "cost": cost})
     step = step.withColumn("profit", money(F.col("revenue") - F.col("cost")))
+    if margin_unit not in ("fraction", "percent"):
+        raise ValueError(f"unknown margin_unit {margin_unit!r}")
+    scale = 100.0 if margin_unit == "percent" else 1.0
     margin = F.when(
-        F.col("revenue") > 0, F.col("profit").cast("double") / F.col("revenue").cast("double")
+        F.col("revenue") > 0, F.col("profit").cast("double") * scale / F.col("revenue").cast("double")
     )
     return step.withColumn("margin", margin)
 
@@ -264,17 +285,17 @@ def current_readings(stock: DataFrame) -> DataFrame:
     return current_version(stock, "id", ("_ingested_at", "_row_pos"))
 
 
-def stock_series(readings: DataFrame, catalog: DataFrame, order_by=("_row_pos", "id")) -> DataFrame:
+def stock_series(readings: DataFrame, catalog: DataFrame | None, order_by=("_row_pos", "id")) -> DataFrame:
     """Opening/closing quantities along each (store, product) series of readings.
 
     The series follows landing order by default; pass
     ``order_by=("updated_at", "id")`` to follow reading time instead. The
     first reading opens at 0 with no inflow or outflow. Both quantities are
-    valued at the product's current catalogue cost.
+    valued at the product's current catalogue cost; without a catalogue the
+    cost is 0.
     """
     w = Window.partitionBy("store_id", "product_id").orderBy(*order_by)
     prev = F.lag("quantity").over(w)
-    cat = _catalog_values(catalog).select("_cat_id", "_cat_cost")
     s = readings.withColumn("_prev", prev)
     change = F.col("quantity").cast("long") - F.col("_prev").cast("long")
     s = s.withColumns(
@@ -286,7 +307,11 @@ def stock_series(readings: DataFrame, catalog: DataFrame, order_by=("_row_pos",
             "date_key": date_key(parse_iso_date("updated_at")),
         }
     )
-    s = s.join(cat, s["product_id"] == cat["_cat_id"], "left")
+    if catalog is None:
+        s = s.withColumns({"_cat_id": F.lit(None).cast("long"), "_cat_cost": F.lit(0).cast("decimal(10,2)")})
+    else:
+        cat = _catalog_values(catalog).select("_cat_id", "_cat_cost")
+        s = s.join(cat, s["product_id"] == cat["_cat_id"], "left")
     return s.withColumns(
         {
             "opening_value": money(F.col("opening_qty") * F.col("_cat_cost")),
