@@ -77,3 +77,14 @@ def test_extract_and_land_from_file_endpoints(spark):
     landed = spark.read.parquet(root).where(F.col("entity") == "customers").orderBy("record_pos").collect()
     assert [json.loads(r.record_json)["name"] for r in landed] == ["Ana", "Bia"]
     assert all(r._ingestion_timestamp == run for r in landed)
+
+
+def test_warehouse_load_quarantines_or_fails(spark, sf0001):
+    root = scratch_dir(spark, "load-test")
+    status = {r.table_name: (r.status, r.row_count) for r in pipeline.load_warehouse(spark, sf0001, root).collect()}
+    assert all(s == "ok" for s, _ in status.values())
+    quarantine = spark.read.parquet(f"{root}/quarantine/fact_sales")
+    assert quarantine.count() > 0 and quarantine.where(F.size("reasons") == 0).count() == 0
+    strict = pipeline.load_warehouse(spark, sf0001, scratch_dir(spark, "load-test"), ["fact_sales", "nothing"], "fail")
+    got = {r.table_name: r.status for r in strict.collect()}
+    assert got["fact_sales"] == "failed" and got["dim_date"] == "skipped" and got["nothing"] == "unknown"

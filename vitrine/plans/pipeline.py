@@ -184,6 +184,13 @@ def load_calendar(spark: SparkSession, table_path: str, days: DataFrame, load_ro
     return obs.get["rows"]
 
 
+def _refuse(table: str, rejected: int) -> Callable[[], DataFrame]:
+    def build() -> DataFrame:
+        raise ValueError(f"{table}: {rejected} rows break the table's rules; previous version kept")
+
+    return build
+
+
 def warehouse_builders(raw: RawTables) -> dict[str, Callable[[], DataFrame]]:
     cal = silver.calendar_from(raw)
     return {
@@ -201,11 +208,42 @@ def warehouse_builders(raw: RawTables) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def load_warehouse(spark: SparkSession, base_dir: str, root: str, selection: Sequence[str] = ()) -> DataFrame:
-    """Load the selected tables (all when empty) in dependency order: calendar, dimensions, facts."""
-    builders = warehouse_builders(RawTables(spark, base_dir))
+def quarantine_builders(raw: RawTables) -> dict[str, Callable[[], DataFrame]]:
+    """Rejected rows of each fact load, kept beside the warehouse table."""
+    return {
+        "fact_sales": lambda: warehouse.quarantined_rows(warehouse.sales_inputs(raw), ["sale_id", "line_no"]),
+        "fact_stock": lambda: warehouse.quarantined_rows(
+            warehouse.checked_stock_rows(raw.stock_readings, raw.product_catalog, raw.shops), ["stock_id"]
+        ),
+        "fact_transfers": lambda: warehouse.quarantined_rows(
+            warehouse.checked_transfer_rows(raw.relocations, raw.product_catalog, raw.shops), ["transfer_id", "line_no"]
+        ),
+    }
+
+
+def load_warehouse(
+    spark: SparkSession, base_dir: str, root: str, selection: Sequence[str] = (), on_violation: str = "reject"
+) -> DataFrame:
+    """Load the selected tables (all when empty) in dependency order: calendar, dimensions, facts.
+
+    Rejected fact rows go to ``quarantine/<table>`` beside the warehouse. With
+    ``on_violation="fail"`` a fact with any rejected row is not written (its
+    previous version stays) and is reported as failed.
+    """
+    raw = RawTables(spark, base_dir)
+    builders = warehouse_builders(raw)
+    quarantines = quarantine_builders(raw)
     chosen = set(selection) or set(WAREHOUSE_ORDER)
-    todo = [(t, builders[t]) for t in WAREHOUSE_ORDER if t in chosen]
+    todo = []
+    for t in WAREHOUSE_ORDER:
+        if t not in chosen:
+            continue
+        if t in quarantines:
+            q = run_tables(spark, root, "quarantine", [(t, quarantines[t])])[0]
+            if on_violation == "fail" and q[2]:
+                todo.append((t, _refuse(t, q[2])))
+                continue
+        todo.append((t, builders[t]))
     done = {t: (c, s) for _, t, c, s, _ in run_tables(spark, root, "warehouse", todo)}
     rows = []
     for t in WAREHOUSE_ORDER:

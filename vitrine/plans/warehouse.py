@@ -164,6 +164,11 @@ def quarantined_sales(checked: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_rows(checked: DataFrame, keys) -> DataFrame:
+    """Rejected rows of any checked load input: keys, load time and reasons."""
+    return checked.where(F.size("reasons") > 0).select(*keys, "loaded_at", "reasons").dropDuplicates([*keys, "loaded_at"])
+
+
 def sales_inputs(raw: RawTables, calendar: DataFrame | None = None) -> DataFrame:
     """Checked sales lines; without a calendar, the one these landing tables define."""
     return checked_sale_lines(raw.checkouts, raw.product_catalog, raw.shops, raw.shoppers, calendar)
