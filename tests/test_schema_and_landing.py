@@ -88,3 +88,32 @@ def test_warehouse_load_quarantines_or_fails(spark, sf0001):
     strict = pipeline.load_warehouse(spark, sf0001, scratch_dir(spark, "load-test"), ["fact_sales", "nothing"], "fail")
     got = {r.table_name: r.status for r in strict.collect()}
     assert got["fact_sales"] == "failed" and got["dim_date"] == "skipped" and got["nothing"] == "unknown"
+
+
+def test_retention_keeps_newest_and_second_run_removes_nothing(spark, sf001):
+    from vitrine.sources import bronze
+    from vitrine.sources.raw import RawTables
+
+    root = scratch_dir(spark, "retain-test")
+    bronze.write_snapshots(bronze.landing_rows(RawTables(spark, sf001).api_payloads), root)
+    before = bronze.expired_snapshots(bronze.read_bronze(spark, root), keep=1).groupBy("entity").count().collect()
+    first = {r.entity: (r.kept, r.removed) for r in bronze.retain_latest(spark, root, keep=1).collect()}
+    assert first == {r.entity: (1, r["count"] - 1) for r in before}
+    second = {r.entity: r.removed for r in bronze.retain_latest(spark, root, keep=1).collect()}
+    assert set(second.values()) == {0}
+    left = bronze.read_bronze(spark, root).groupBy("entity").agg(F.count_distinct("snapshot_id").alias("n")).collect()
+    assert all(r.n == 1 for r in left)
+
+
+def test_raw_export_writes_one_dataset_per_valid_payload(spark, sf001):
+    from vitrine.sources import bronze
+    from vitrine.sources.raw import RawTables
+
+    root = scratch_dir(spark, "export-test")
+    report = bronze.export_payloads(RawTables(spark, sf001).api_payloads, root).collect()
+    for r in report:
+        if r.written:
+            data = spark.read.parquet(r.path)
+            assert data.count() == r.record_count and "_ingestion_timestamp" not in data.columns
+        else:
+            assert r.path is None and r.record_count == 0
