@@ -1,6 +1,6 @@
 """API response bodies: shape validation and records.
 
-A body is judged alone after trimming outer white space. It is landed when it
+A body is checked on its own after trimming outer white space. It is landed when it
 is a non-empty list of objects (``records``), an object whose ``data`` key
 holds such a list (``envelope``), or an object of equally long, non-empty
 column lists (``columns``). Parsing uses Spark's VARIANT type, so bodies are
