@@ -17,12 +17,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Apply the settings every query needs (UTC zone, AQE, dynamic overwrite)."""
+    """Apply the settings every query needs (UTC time zone, adaptive execution)."""
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.sources.tables import replace_partitions
 from vitrine.session import scratch_dir, use_utc
 from vitrine.sources.payloads import build_payload_records, with_shape
 from vitrine.sources.raw import RawTables
@@ -41,7 +42,7 @@ def landing_rows(payloads: DataFrame) -> DataFrame:
 def write_snapshots(rows: DataFrame, bronze_root: str) -> None:
     """Write landed records; each (entity, snapshot) partition is replaced as a whole."""
     use_utc(rows.sparkSession)
-    rows.write.mode("overwrite").partitionBy("entity", "snapshot_id").parquet(bronze_root)
+    replace_partitions(rows, bronze_root, "entity", "snapshot_id")
 
 
 BRONZE_SCHEMA = (
@@ -219,7 +220,7 @@ def export_payloads(payloads: DataFrame, export_root: str) -> DataFrame:
         rows = records.where(F.col("entity") == row["entity"]).select(
             "payload_id", F.from_json("record_json", ddl).alias("r")
         ).select("payload_id", "r.*")
-        rows.write.mode("overwrite").partitionBy("payload_id").parquet(f"{export_root}/{row['entity']}")
+        replace_partitions(rows, f"{export_root}/{row['entity']}", "payload_id")
     records.unpersist()
     shaped = with_shape(payloads)
     path = F.concat(F.lit(f"{export_root}/"), F.col("entity"), F.lit("/payload_id="), F.col("payload_id").cast("string"))
