@@ -9,6 +9,7 @@ named for what it computes.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -257,6 +258,25 @@ daily_snapshot AS (
 )"""
 
 
+CTE["first_landed_sales"] = f"""
+first_landed_sales AS (
+  SELECT *, {iso_ts('sale_date')} AS sale_time FROM checkouts
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at) = 1
+)"""
+
+
+def kept_events(filter_sql: str, delay: str) -> str:
+    """Events landed no earlier than the latest event time landed strictly before, minus a delay."""
+    return f"""
+  SELECT e.* FROM (SELECT * FROM first_landed_sales WHERE sale_time IS NOT NULL AND {filter_sql}) e
+  LEFT JOIN (
+    SELECT _ingested_at, max(m) OVER (ORDER BY _ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM (SELECT _ingested_at, max(sale_time) AS m FROM first_landed_sales
+          WHERE sale_time IS NOT NULL AND {filter_sql} GROUP BY 1)
+  ) b ON b._ingested_at = e._ingested_at
+  WHERE b.seen IS NULL OR e.sale_time >= b.seen - INTERVAL {delay}"""
+
+
 def with_ctes(names: list[str], body: str) -> str:
     return "WITH " + ",".join(CTE[n] for n in names) + "\n" + body
 
@@ -268,5 +288,6 @@ def oracle_queries() -> dict[str, str]:
         text = path.read_text()
         first = text.splitlines()[0]
         needs = [n.strip() for n in first.removeprefix("-- uses:").split(",") if n.strip()] if first.startswith("-- uses:") else []
+        text = re.sub(r"\{kept:([^:}]*):([^}]*)\}", lambda m: kept_events(m.group(1), m.group(2)), text)
         out[path.stem] = with_ctes(needs, text) if needs else text
     return out
