@@ -4,7 +4,9 @@ The SQL runs over the landing tables registered as views under their own
 names, in the UTC time zone. It is an independent statement of each query's
 result, used by the tests to check the Spark plans; it shares no code with
 them. Shared steps are written once as common table expressions below, each
-named for what it computes.
+named for what it computes; a file's first line ``-- uses: a, b`` names the
+ones it needs, and ``{kept:<filter>:<delay>}`` stands for the sales events
+kept by the late-event rule (``kept_events``).
 """
 
 from __future__ import annotations
