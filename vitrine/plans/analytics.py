@@ -98,7 +98,8 @@ def build_weekly_sales(lines: DataFrame, calendar: DataFrame | None = None, week
 
 
 def _newest_first(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("year").desc(), F.col("week").desc(), F.col("week_start").desc())
+    """Descending sorts put nulls first, as the warehouse database orders them."""
+    return df.orderBy(*[F.col(c).desc_nulls_first() for c in ("year", "week", "week_start")])
 
 
 def build_sales_growth(weekly: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def build_store_performance(lines: DataFrame, stores: DataFrame) -> DataFrame:
         F.sum("profit").cast("decimal(20,2)").alias("profit"),
         _mean_margin().alias("avg_margin"),
     )
-    return g.orderBy(F.col("revenue").desc())
+    return g.orderBy(F.col("revenue").desc_nulls_first())
 
 
 def build_top_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def build_top_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.sum("profit").cast("decimal(20,2)").alias("profit"),
     )
-    return g.orderBy(F.col("quantity").desc())
+    return g.orderBy(F.col("quantity").desc_nulls_first())
 
 
 def product_totals(lines: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def build_top_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     g = product_totals(lines).join(p, "product_id")
     return g.select(
         "product_sk", "product_id", "product_name", "category_name", "quantity", "revenue", "profit", "line_count"
-    ).orderBy(F.col("quantity").desc())
+    ).orderBy(F.col("quantity").desc_nulls_first())
 
 
 def build_top_products_recent(
