@@ -260,6 +260,11 @@ daily_snapshot AS (
 )"""
 
 
+CTE["warehouse_sales_keys"] = """
+warehouse_sales_keys AS (
+  SELECT row_number() OVER (ORDER BY first_day, sale_id, line_no) AS sale_sk, * FROM accepted_sales
+)"""
+
 CTE["first_landed_sales"] = f"""
 first_landed_sales AS (
   SELECT *, {iso_ts('sale_date')} AS sale_time FROM checkouts
