@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,12 @@ def _signature(edges: DataFrame):
     return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
 
-def linked_groups(members: DataFrame, payloads: DataFrame, similar) -> DataFrame:
+def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups of items joined by chains of similar pairs that share a bucket.
 
-    `members` (bucket, item) says which buckets an item is in, `payloads`
-    (item, payload) what `similar(payload, payload)` compares. Returns node
-    and root for every item that is similar to another one.
+    `members` (bucket, item) says which buckets an item is in. `similar` takes
+    candidate pairs (a, b) and returns those that are similar. The result has
+    node and root for every item that is similar to another one.
 
     A bucket of n items is not paired with itself. First each item is compared
     with the least item of its buckets, which joins most of a large group.
@@ -57,11 +59,7 @@ def linked_groups(members: DataFrame, payloads: DataFrame, similar) -> DataFrame
     first = members.groupBy("bucket").agg(F.min("item").alias("first"), F.max("item").alias("last")).filter("first < last")
     shared = stage(members.join(first.select("bucket", "first"), "bucket"), "shared-buckets")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        left, right = (payloads.select(F.col("item").alias(n), F.col("payload").alias(f"{n}_payload")) for n in ("a", "b"))
-        return pairs.join(left, "a").join(right, "b").filter(similar(F.col("a_payload"), F.col("b_payload"))).select("a", "b")
-
-    stars = stage(verified(shared.filter("item > first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct()), "stars")
+    stars = stage(similar(shared.filter("item > first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct()), "stars")
     groups = components(stars)
     placed = shared.select("bucket", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
     placed = stage(placed.select("bucket", "item", F.coalesce("root", "item").alias("root")), "placed")
@@ -69,4 +67,4 @@ def linked_groups(members: DataFrame, payloads: DataFrame, similar) -> DataFrame
     open_ = stage(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
     a, b = (open_.select("bucket", F.col("item").alias(n), F.col("root").alias(f"{n}_root")) for n in ("a", "b"))
     crossing = a.join(b, "bucket").filter("a_root < b_root").select("a", "b").distinct()
-    return components(stars.union(verified(crossing)))
+    return components(stars.union(similar(crossing)))

@@ -83,8 +83,7 @@ def near_duplicates(docs: DataFrame, length: int = 4, bits: int = 4) -> DataFram
     hashed = stage(simhash(docs, length), "fingerprints")
     distinct = stage(hashed.groupBy("simhash").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
     members = distinct.select(F.explode(probes("simhash")).alias("bucket"), F.col("simhash").alias("item"))
-    close = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= bits
-    groups = linked_groups(members, distinct.select(F.col("simhash").alias("item"), F.col("simhash").alias("payload")), close)
+    groups = linked_groups(members, lambda pairs: pairs.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits))
     placed = distinct.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     return hashed.join(placed.join(least, "root").select("simhash", "component_id"), "simhash").select(
