@@ -77,9 +77,12 @@ def mix(docs: DataFrame, weights, share: float = 1.5, most: float = 2.0, seed: i
     without words are never copied. The same rows and seed give the same mix.
     """
     text = text_or_empty()
-    rows = stage(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
-        F.col("source").cast("string").alias("source"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("size")), "sizes")
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
+        F.col("source").cast("string").alias("source"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"))
+    # Rows are named by what they hold, so the mix does not depend on how the table is stored.
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("source"))
+    rows = stage(rows.withColumn("row", F.xxhash64("doc_id", "text_key", copy)), "sizes")
     sources = stage(targets(weights(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), share, most), "targets")
     rated = rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).withColumn(
         "rate", F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
@@ -110,7 +113,7 @@ def mix(docs: DataFrame, weights, share: float = 1.5, most: float = 2.0, seed: i
     for more in taken[1:]:
         extra = extra.union(more)
     copies = (F.col("whole") + F.col("extra").isNotNull().cast("long")).cast("long")
-    return rated.join(extra.withColumn("extra", F.lit(1)), "row", "left").select(
+    return rated.join(extra.distinct().withColumn("extra", F.lit(1)), "row", "left").select(
         "doc_id", "text_key", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
