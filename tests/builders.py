@@ -11,15 +11,15 @@ T0 = dt.datetime(2024, 1, 6, 0, 5)
 
 def catalog(spark):
     rows = [
-        (101, "Cafe", "d1", 1, 100.0, 50.0, True, T0, 0),
-        (102, "Cha", "d2", 2, 150.0, 75.0, True, T0, 1),
-        (103, "Mate", "d3", 1, 200.0, 100.0, False, T0, 2),
+        (4107, "Rede de dormir", "algodao", 8, 80.0, 32.0, True, T0, 0),
+        (5210, "Lanterna", None, 9, 140.0, 63.0, False, T0, 1),
+        (6033, "Panela de barro", "3 litros", 9, 260.0, 117.0, True, T0, 2),
     ]
     return spark.createDataFrame(rows, PRODUCT_CATALOG)
 
 
 def groups(spark):
-    return spark.createDataFrame([(1, "Bebidas", None), (2, "Chas", "folhas")], PRODUCT_GROUPS)
+    return spark.createDataFrame([(8, "Varanda", None), (9, "Casa", "utilidades")], PRODUCT_GROUPS)
 
 
 def shops(spark):
@@ -41,8 +41,8 @@ def item(product, qty, unit, total):
 
 def checkouts(spark):
     rows = [
-        (1, "2024-01-05", None, None, 1, 7, "completed", [item(101, 2, 100.0, 200.0), item(102, 1, None, None)], T0),
-        (2, "2024-01-09T10:00:00", None, None, 1, 7, "completed", [item(103, 3, 180.0, 540.0)], T0 + dt.timedelta(days=4)),
+        (1, "2024-01-05", None, None, 1, 7, "completed", [item(4107, 2, 100.0, 200.0), item(5210, 1, None, None)], T0),
+        (2, "2024-01-09T10:00:00", None, None, 1, 7, "completed", [item(6033, 3, 180.0, 540.0)], T0 + dt.timedelta(days=4)),
         (3, "2024-01-10", None, None, 2, 7, "completed", [], T0 + dt.timedelta(days=5)),
         (4, "bad", None, None, 2, 7, "completed", [item(999, 1, 0.0, 0.0)], T0 + dt.timedelta(days=5)),
     ]
@@ -51,10 +51,10 @@ def checkouts(spark):
 
 def stock(spark):
     rows = [
-        (11, 1, 101, 10, "2024-01-05T08:00:00", T0, 0),
-        (12, 1, 101, 4, "2024-01-06T08:00:00", T0 + dt.timedelta(days=1), 1),
-        (13, 1, 101, 9, "2024-01-07T08:00:00", T0 + dt.timedelta(days=2), 2),
-        (21, 2, 102, 2, "2024-01-06T09:00:00", T0 + dt.timedelta(days=1), 3),
-        (22, 2, 102, 0, "2024-01-07T09:00:00", T0 + dt.timedelta(days=2), 4),
+        (11, 1, 4107, 10, "2024-01-05T08:00:00", T0, 0),
+        (12, 1, 4107, 4, "2024-01-06T08:00:00", T0 + dt.timedelta(days=1), 1),
+        (13, 1, 4107, 9, "2024-01-07T08:00:00", T0 + dt.timedelta(days=2), 2),
+        (21, 2, 5210, 2, "2024-01-06T09:00:00", T0 + dt.timedelta(days=1), 3),
+        (22, 2, 5210, 0, "2024-01-07T09:00:00", T0 + dt.timedelta(days=2), 4),
     ]
     return spark.createDataFrame(rows, STOCK_READINGS)

@@ -21,7 +21,7 @@ def _lines(spark, basis):
 def test_sales_lines_with_item_total_as_cost(spark):
     got = _lines(spark, "item_total")
     assert (got[(1, 1)].revenue, got[(1, 1)].cost, got[(1, 1)].profit, got[(1, 1)].margin) == (D("200.00"), D("400.00"), D("-200.00"), -1.0)
-    assert (got[(1, 2)].unit_price, got[(1, 2)].cost, got[(1, 2)].margin) == (D("150.00"), D("75.00"), 0.5)
+    assert (got[(1, 2)].unit_price, got[(1, 2)].cost, got[(1, 2)].margin) == (D("140.00"), D("63.00"), 0.55)
     assert (got[(2, 1)].cost, got[(2, 1)].profit, got[(2, 1)].margin) == (D("1620.00"), D("-1080.00"), -2.0)
     empty = got[(3, None)]
     assert empty.product_id is None and empty.revenue is None
@@ -31,9 +31,9 @@ def test_sales_lines_with_item_total_as_cost(spark):
 
 def test_sales_lines_with_product_cost(spark):
     got = _lines(spark, "product_cost")
-    assert (got[(1, 1)].cost, got[(1, 1)].profit, got[(1, 1)].margin) == (D("100.00"), D("100.00"), 0.5)
-    assert (got[(2, 1)].cost, got[(2, 1)].profit) == (D("300.00"), D("240.00"))
-    assert round(got[(2, 1)].margin, 4) == 0.4444
+    assert (got[(1, 1)].cost, got[(1, 1)].profit, got[(1, 1)].margin) == (D("64.00"), D("136.00"), 0.68)
+    assert (got[(2, 1)].cost, got[(2, 1)].profit) == (D("351.00"), D("189.00"))
+    assert round(got[(2, 1)].margin, 4) == 0.35
     assert got[(4, 1)].cost is None
 
 
@@ -46,22 +46,22 @@ def test_weekly_sales_and_growth_on_product_cost(spark):
     cal = spark.range(1).select(F.explode(days).alias("d")).select(*calendar_columns("d"))
     weekly = analytics.build_weekly_sales(lines, cal).orderBy("week_start").collect()
     assert [(w.week, w.line_count, w.quantity, w.revenue, w.profit) for w in weekly] == [
-        (1, 2, 3, D("350.00"), D("175.00")),
-        (2, 1, 3, D("540.00"), D("240.00")),
+        (1, 2, 3, D("340.00"), D("213.00")),
+        (2, 1, 3, D("540.00"), D("189.00")),
     ]
     growth = analytics.build_sales_growth(analytics.build_weekly_sales(lines, cal)).orderBy("week_start").collect()
-    assert [g.growth_percent for g in growth] == [None, D("54.29")]
+    assert [g.growth_percent for g in growth] == [None, D("58.82")]
 
 
 def test_stock_fact_movements_and_values(spark):
     rows = silver.build_fact_stock(b.stock(spark), b.catalog(spark)).orderBy("stock_id").collect()
     got = [(r.opening_qty, r.closing_qty, r.inflow, r.outflow, r.opening_value, r.closing_value) for r in rows]
     assert got == [
-        (0, 10, 0, 0, D("0.00"), D("500.00")),
-        (10, 4, 0, 6, D("500.00"), D("200.00")),
-        (4, 9, 5, 0, D("200.00"), D("450.00")),
-        (0, 2, 0, 0, D("0.00"), D("150.00")),
-        (2, 0, 0, 2, D("150.00"), D("0.00")),
+        (0, 10, 0, 0, D("0.00"), D("320.00")),
+        (10, 4, 0, 6, D("320.00"), D("128.00")),
+        (4, 9, 5, 0, D("128.00"), D("288.00")),
+        (0, 2, 0, 0, D("0.00"), D("126.00")),
+        (2, 0, 0, 2, D("126.00"), D("0.00")),
     ]
 
 
@@ -71,7 +71,7 @@ def test_current_stock_value_keeps_latest_day_then_positive(spark):
         fact, replay_dim_store(b.shops(spark)), replay_dim_product(b.catalog(spark), b.groups(spark))
     ).collect()
     assert [(r.store_id, r.product_id, r.quantity, r.stock_value, r.potential_revenue, r.potential_profit) for r in out] == [
-        (1, 101, 9, D("450.00"), D("900.00"), D("450.00"))
+        (1, 4107, 9, D("288.00"), D("720.00"), D("432.00"))
     ]
 
 
@@ -80,10 +80,10 @@ def test_daily_snapshot_counts_a_first_reading_as_inflow(spark):
     got = [(r.store_id, r.snapshot_date, r.opening_qty, r.closing_qty, r.inflow, r.outflow, r.opening_value) for r in snap.collect()]
     assert got == [
         (1, dt.date(2024, 1, 5), 0, 10, 10, 0, D("0.00")),
-        (1, dt.date(2024, 1, 6), 10, 4, 0, 6, D("500.00")),
-        (1, dt.date(2024, 1, 7), 4, 9, 5, 0, D("200.00")),
+        (1, dt.date(2024, 1, 6), 10, 4, 0, 6, D("320.00")),
+        (1, dt.date(2024, 1, 7), 4, 9, 5, 0, D("128.00")),
         (2, dt.date(2024, 1, 6), 0, 2, 2, 0, D("0.00")),
-        (2, dt.date(2024, 1, 7), 2, 0, 0, 2, D("150.00")),
+        (2, dt.date(2024, 1, 7), 2, 0, 0, 2, D("126.00")),
     ]
     for r in snap.collect():
         assert r.opening_qty + r.inflow - r.outflow == r.closing_qty
@@ -105,7 +105,7 @@ def test_optional_inputs_and_units(spark):
     lines = {(r.sale_id, r.line_no): r for r in silver.sale_lines(b.checkouts(spark), None).collect()}
     assert lines[(1, 2)].unit_price is None and lines[(1, 1)].revenue == D("200.00")
     pct = {(r.sale_id, r.line_no): r for r in silver.sale_lines(b.checkouts(spark), b.catalog(spark), margin_unit="percent").collect()}
-    assert pct[(1, 2)].margin == 50.0
+    assert pct[(1, 2)].margin == 55.0
     costless = silver.stock_series(silver.current_readings(b.stock(spark)), None).collect()
     assert all(r.closing_value == D("0.00") for r in costless)
 

@@ -1,8 +1,8 @@
 """Exact money arithmetic.
 
 Money is a 2-place decimal. Ratios that must be rounded half away from zero are
-computed on integer cents with integral division, so no intermediate scale
-limit can round a value twice.
+computed on whole cents, in decimals wide enough for any 64-bit amount, so no
+intermediate limit can overflow or round a value twice.
 """
 
 from __future__ import annotations
@@ -29,17 +29,17 @@ def rounded_ratio(numerator_cents, denominator_cents, multiplier: int, precision
     """round_half_away(numerator * multiplier / denominator) / 100 as a 2-place decimal.
 
     Inputs are whole numbers (cents or counts). The result is null when the
-    denominator is null or 0. With both inputs in cents, ``multiplier=100``
+    denominator is null or 0, or when it does not fit. With both inputs in cents, ``multiplier=100``
     gives a fraction to 2 places and ``multiplier=10000`` a percentage to 2
     places.
     """
-    n = _col(numerator_cents).cast("long")
-    d = _col(denominator_cents).cast("long")
-    scaled = F.abs(n) * F.lit(multiplier).cast("long") * 2 + F.abs(d)
-    hundredths = F.call_function("div", scaled, F.abs(d) * 2)
+    n = _col(numerator_cents).cast("decimal(20,0)")
+    d = F.nullif(_col(denominator_cents).cast("decimal(20,0)"), F.lit(0))
+    scaled = (F.abs(n) * F.lit(2 * multiplier) + F.abs(d)).cast("decimal(38,0)")
+    twice = (F.abs(d) * 2).cast("decimal(22,0)")
+    hundredths = ((scaled - scaled % twice) / twice).cast("decimal(36,0)")  # a whole number, so nothing is rounded
     signed = F.when((n < 0) != (d < 0), -hundredths).otherwise(hundredths)
-    value = (signed.cast("decimal(38,0)") / 100).cast(f"decimal({precision},2)")
-    return F.when(d.isNotNull() & (d != 0) & n.isNotNull(), value)
+    return (signed * F.lit(0.01).cast("decimal(2,2)")).try_cast(f"decimal({precision},2)")
 
 
 def rounded_mean(sum_cents, count) -> Column:

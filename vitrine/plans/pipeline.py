@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.plans import silver, warehouse
-from vitrine.session import scratch_dir, use_utc
+from vitrine.session import path_exists, scratch_dir, use_utc
 from vitrine.sources import bronze
 from vitrine.sources.raw import RawTables
 
@@ -29,38 +29,39 @@ STATUS_SCHEMA = "stage string, table_name string, row_count bigint, status strin
 FIRST_CALENDAR_LOAD_END = dt.date(2024, 6, 30)
 
 
-def _status_path(root: str) -> str:
-    return f"{root}/_status"
+def _status_path(root: str, run: dt.datetime) -> str:
+    return f"{root}/_status/{run.strftime('%Y%m%dT%H%M%S.%f')}"
 
 
-def finished(spark: SparkSession, root: str) -> dict[tuple[str, str], int]:
-    """(stage, table) -> row count of the tables this run already finished."""
-    try:
-        rows = spark.read.schema(STATUS_SCHEMA).parquet(_status_path(root)).where("status = 'ok'").collect()
-    except Exception:
+def finished(spark: SparkSession, root: str, run: dt.datetime) -> dict[tuple[str, str], int]:
+    """(stage, table) -> row count of the tables that the run of this time already finished."""
+    if not path_exists(spark, _status_path(root, run)):
         return {}
+    rows = spark.read.schema(STATUS_SCHEMA).parquet(_status_path(root, run)).where("status = 'ok'").collect()
     return {(r["stage"], r["table_name"]): r["row_count"] for r in rows}
 
 
-def _record(spark: SparkSession, root: str, stage: str, table: str, count, status: str, error) -> tuple:
+def _record(spark: SparkSession, root: str, run: dt.datetime, stage: str, table: str, count, status: str, error) -> tuple:
     row = (stage, table, count, status, error)
-    spark.createDataFrame([row], STATUS_SCHEMA).write.mode("append").parquet(_status_path(root))
+    spark.createDataFrame([row], STATUS_SCHEMA).write.mode("append").parquet(_status_path(root, run))
     return row
 
 
 def run_tables(
     spark: SparkSession,
     root: str,
+    run: dt.datetime,
     stage: str,
     builders: Sequence[tuple[str, Callable[[], DataFrame]]],
     resume: bool = True,
 ) -> list[tuple]:
     """Build and write each table in order; one status row per table.
 
-    The count comes from an ``observe`` metric of the write itself, so no
-    second pass over the data is needed.
+    A table is first built in a folder of this run and replaces its previous
+    version only when that has succeeded, so a failing table keeps its old
+    rows. The count comes from an ``observe`` metric of the write itself.
     """
-    done = finished(spark, root) if resume else {}
+    done = finished(spark, root, run) if resume else {}
     out = []
     for name, build in builders:
         if (stage, name) in done:
@@ -68,12 +69,14 @@ def run_tables(
             continue
         try:
             df = build()
+            built = f"{root}/_built/{run.strftime('%Y%m%dT%H%M%S.%f')}/{stage}/{name}"
             obs = Observation(f"{stage}_{name}")
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/{stage}/{name}")
+            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(built)
+            spark.read.schema(df.schema).parquet(built).write.mode("overwrite").parquet(f"{root}/{stage}/{name}")
             count = obs.get["rows"]
-            out.append(_record(spark, root, stage, name, count, "ok", None))
+            out.append(_record(spark, root, run, stage, name, count, "ok", None))
         except Exception as exc:
-            out.append(_record(spark, root, stage, name, 0, "failed", f"{type(exc).__name__}: {exc}"[:2000]))
+            out.append(_record(spark, root, run, stage, name, 0, "failed", f"{type(exc).__name__}: {exc}"))
     return out
 
 
@@ -109,16 +112,15 @@ def build_silver_table(spark: SparkSession, base_dir: str, root: str, name: str,
 
 def read_silver(spark: SparkSession, root: str, name: str, required: bool = False) -> DataFrame | None:
     """A saved silver table; ``None`` when missing, unless ``required``, which raises."""
-    try:
+    if path_exists(spark, f"{root}/silver/{name}"):
         return spark.read.parquet(f"{root}/silver/{name}")
-    except Exception as exc:
-        if required:
-            raise FileNotFoundError(f"silver table {name!r} has not been built under {root}") from exc
-        return None
+    if required:
+        raise FileNotFoundError(f"silver table {name!r} has not been built under {root}")
+    return None
 
 
 def build_silver(spark: SparkSession, base_dir: str, root: str, run_ts: dt.datetime) -> DataFrame:
-    rows = run_tables(spark, root, "silver", silver_builders(RawTables(spark, base_dir), run_ts))
+    rows = run_tables(spark, root, run_ts, "silver", silver_builders(RawTables(spark, base_dir), run_ts))
     kinds = dict(SILVER_TABLES)
     return spark.createDataFrame(
         [(t, kinds[t], c, s, e) for _, t, c, s, e in rows],
@@ -135,10 +137,9 @@ def silver_table_statistics(spark: SparkSession, root: str, tables=SILVER_TABLES
     parts = []
     for name, kind in tables:
         path = f"{root}/silver/{name}"
-        try:
-            table = spark.read.parquet(path)
-        except Exception:
+        if not path_exists(spark, path):
             continue
+        table = spark.read.parquet(path)
         sizes = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).agg(
             F.sum("length").alias("_bytes")
         )
@@ -174,11 +175,9 @@ def load_calendar(spark: SparkSession, table_path: str, days: DataFrame, load_ro
     if days.isEmpty():
         return 0
     offered = days.withColumn("load_round", F.lit(load_round))
-    try:
-        stored = spark.read.parquet(table_path)
-        new = offered.join(stored.select("date_key"), "date_key", "left_anti")
-    except Exception:
-        new = offered
+    new = offered
+    if path_exists(spark, table_path):
+        new = offered.join(spark.read.parquet(table_path).select("date_key"), "date_key", "left_anti")
     obs = Observation(f"calendar_load_{load_round}")
     new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table_path)
     return obs.get["rows"]
@@ -222,14 +221,17 @@ def quarantine_builders(raw: RawTables) -> dict[str, Callable[[], DataFrame]]:
 
 
 def load_warehouse(
-    spark: SparkSession, base_dir: str, root: str, selection: Sequence[str] = (), on_violation: str = "reject"
+    spark: SparkSession, base_dir: str, root: str, selection: Sequence[str] = (), on_violation: str = "reject",
+    run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Load the selected tables (all when empty) in dependency order: calendar, dimensions, facts.
 
     Rejected fact rows go to ``quarantine/<table>`` beside the warehouse. With
     ``on_violation="fail"`` a fact with any rejected row is not written (its
-    previous version stays) and is reported as failed.
+    previous version stays) and is reported as failed. A load repeated with the
+    same ``run_ts`` goes on after the tables it finished.
     """
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     raw = RawTables(spark, base_dir)
     builders = warehouse_builders(raw)
     quarantines = quarantine_builders(raw)
@@ -239,12 +241,12 @@ def load_warehouse(
         if t not in chosen:
             continue
         if t in quarantines:
-            q = run_tables(spark, root, "quarantine", [(t, quarantines[t])])[0]
+            q = run_tables(spark, root, run_ts, "quarantine", [(t, quarantines[t])])[0]
             if on_violation == "fail" and q[2]:
                 todo.append((t, _refuse(t, q[2])))
                 continue
         todo.append((t, builders[t]))
-    done = {t: (c, s) for _, t, c, s, _ in run_tables(spark, root, "warehouse", todo)}
+    done = {t: (c, s) for _, t, c, s, _ in run_tables(spark, root, run_ts, "warehouse", todo)}
     rows = []
     for t in WAREHOUSE_ORDER:
         if t in done:
@@ -261,16 +263,16 @@ def nightly(spark: SparkSession, base_dir: str, root: str, run_ts: dt.datetime)
     raw = RawTables(spark, base_dir)
     rows = []
     bronze_root = f"{root}/bronze"
-    done = finished(spark, root)
+    done = finished(spark, root, run_ts)
     if ("bronze", "_all") not in done:
         bronze.write_snapshots(bronze.landing_rows(raw.api_payloads), bronze_root)
-        _record(spark, root, "bronze", "_all", 0, "ok", None)
+        _record(spark, root, run_ts, "bronze", "_all", 0, "ok", None)
     landed = bronze.read_bronze(spark, bronze_root).groupBy("entity").agg(F.count(F.lit(1)).alias("row_count"))
     for r in landed.collect():
         rows.append(("bronze", r["entity"], r["row_count"], "ok"))
-    for _, t, c, s, _ in run_tables(spark, root, "silver", silver_builders(raw, run_ts)):
+    for _, t, c, s, _ in run_tables(spark, root, run_ts, "silver", silver_builders(raw, run_ts)):
         rows.append(("silver", t, c, s))
-    wh = load_warehouse(spark, base_dir, root)
+    wh = load_warehouse(spark, base_dir, root, run_ts=run_ts)
     for r in wh.collect():
         rows.append(("warehouse", r["table_name"], r["row_count"], r["status"]))
     return spark.createDataFrame(rows, "stage string, table_name string, row_count bigint, status string")

@@ -205,23 +205,22 @@ def retain_latest_snapshots(spark: SparkSession, base_dir: str, keep: int = DEFA
 def export_payloads(payloads: DataFrame, export_root: str) -> DataFrame:
     """Write each valid payload's records under ``export_root/<entity>/payload_id=<id>``.
 
-    Records keep their own fields as columns. One write per entity: its
-    records' schema is merged by ``schema_of_variant_agg`` (one short type
-    string per entity reaches the Spark driver) and each payload lands in its
-    own partition folder. Returns one row per payload with where it went.
+    Records keep the fields of their own payload as columns: a payload's schema
+    is merged over its records by ``schema_of_variant_agg``. Payloads of an
+    entity with the same schema are written together, each in its own
+    partition folder; only the distinct schemas reach the Spark driver. Returns one row per payload with where it went.
     """
     spark = payloads.sparkSession
-    records = build_payload_records(payloads).select("payload_id", "entity", "record_pos", "record_json").cache()
-    schemas = records.groupBy("entity").agg(
-        F.expr("schema_of_variant_agg(parse_json(record_json))").alias("_schema")
-    ).collect()
-    for row in schemas:
+    records = cached = build_payload_records(payloads).select("payload_id", "entity", "record_pos", "record_json").cache()
+    schemas = records.groupBy("entity", "payload_id").agg(F.expr("schema_of_variant_agg(parse_json(record_json))").alias("_schema"))
+    records = records.join(schemas, ["entity", "payload_id"])
+    for row in schemas.select("entity", "_schema").distinct().collect():
         ddl = row["_schema"].replace("OBJECT<", "STRUCT<")
-        rows = records.where(F.col("entity") == row["entity"]).select(
+        rows = records.where((F.col("entity") == row["entity"]) & (F.col("_schema") == row["_schema"])).select(
             "payload_id", F.from_json("record_json", ddl).alias("r")
         ).select("payload_id", "r.*")
         replace_partitions(rows, f"{export_root}/{row['entity']}", "payload_id")
-    records.unpersist()
+    cached.unpersist()
     shaped = with_shape(payloads)
     path = F.concat(F.lit(f"{export_root}/"), F.col("entity"), F.lit("/payload_id="), F.col("payload_id").cast("string"))
     return shaped.select(

@@ -29,7 +29,10 @@ def with_shape(payloads: DataFrame) -> DataFrame:
 
     ``_records`` is an array of JSON object texts for valid bodies.
     """
-    p = payloads.withColumn("_v", F.try_parse_json(F.trim("body")))
+    # The parser stops after the first JSON value. Inside brackets and inside an object, text after it is an error.
+    alone = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"value":'), "body", F.lit("}"))).isNotNull()
+    p = payloads.withColumn("_v", F.when(alone, F.try_parse_json(F.trim("body"))))
     p = p.withColumn("_schema", F.schema_of_variant("_v"))
     p = p.withColumns(
         {

@@ -8,29 +8,9 @@ from vitrine.session import use_utc
 from vitrine.sources.schemas import RAW_SCHEMAS
 
 
-# Tables that grow with sales volume; their scans feed explodes and wide projections.
-GROWING_TABLES = {"shoppers", "checkouts", "stock_readings", "relocations", "goods_receipts", "api_payloads"}
-
-
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landing table with its declared schema."""
-    schema = RAW_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in GROWING_TABLES else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it arrives in fewer splits.
-
-    A landing file written as one row group is read by one task, and every
-    operator up to the first shuffle would run in that task. Large inputs
-    already split into at least as many tasks as there are cores, so for them
-    this adds nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 class RawTables:
