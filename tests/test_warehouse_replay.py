@@ -100,11 +100,11 @@ def test_incremental_sales_replay_equals_nightly_runs(spark):
 
     it = b.item
     rows = [
-        (1, "2024-03-01T10:00:00", None, None, 1, 7, "completed", [it(101, 1, 10.0, 10.0)], D1),
-        (2, "2024-03-01T12:00:00", None, None, 1, 7, "completed", [it(102, 2, 20.0, 40.0), it(103, 1, 5.0, 5.0)], D2),
-        (3, "2024-02-28T09:00:00", None, None, 2, 7, "completed", [it(101, 1, 10.0, 10.0)], D3),
-        (4, "2024-03-03T09:00:00", None, None, 2, 7, None, [it(101, 1, 10.0, 10.0)], D3),
-        (2, "2024-03-03T12:00:00", None, None, 1, 7, "cancelled", [it(102, 2, 20.0, 40.0)], D3 + dt.timedelta(days=1)),
+        (1, "2024-03-01T10:00:00", None, None, 1, 7, "completed", [it(4107, 1, 10.0, 10.0)], D1),
+        (2, "2024-03-01T12:00:00", None, None, 1, 7, "completed", [it(5210, 2, 20.0, 40.0), it(6033, 1, 5.0, 5.0)], D2),
+        (3, "2024-02-28T09:00:00", None, None, 2, 7, "completed", [it(4107, 1, 10.0, 10.0)], D3),
+        (4, "2024-03-03T09:00:00", None, None, 2, 7, None, [it(4107, 1, 10.0, 10.0)], D3),
+        (2, "2024-03-03T12:00:00", None, None, 1, 7, "cancelled", [it(5210, 2, 20.0, 40.0)], D3 + dt.timedelta(days=1)),
     ]
     checkouts = spark.createDataFrame(rows, CHECKOUTS)
     days = F.sequence(F.lit(dt.date(2024, 2, 1)), F.lit(dt.date(2024, 3, 31)))
