@@ -61,10 +61,11 @@ def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame])
 
     stars = stage(similar(shared.filter("item > first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct()), "stars")
     groups = components(stars)
-    placed = shared.select("bucket", "item").join(groups.withColumnRenamed("node", "item"), "item", "left")
-    placed = stage(placed.select("bucket", "item", F.coalesce("root", "item").alias("root")), "placed")
+    placed = shared.join(groups.withColumnRenamed("node", "item"), "item", "left")
+    placed = stage(placed.select("bucket", "first", "item", F.coalesce("root", "item").alias("root")), "placed")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     open_ = stage(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-    a, b = (open_.select("bucket", F.col("item").alias(n), F.col("root").alias(f"{n}_root")) for n in ("a", "b"))
+    # The least item of a bucket has been compared with all others.
+    a, b = (open_.filter("item > first").select("bucket", F.col("item").alias(n), F.col("root").alias(f"{n}_root")) for n in ("a", "b"))
     crossing = a.join(b, "bucket").filter("a_root < b_root").select("a", "b").distinct()
     return components(stars.union(similar(crossing)))
