@@ -70,4 +70,4 @@ def test_an_oversized_sale_does_not_stop_the_others(spark):
     sales = b.checkouts(spark).union(spark.createDataFrame(big, b.CHECKOUTS))
     checked = warehouse.checked_sale_lines(sales, b.catalog(spark), b.shops(spark), b.shoppers(spark), None)
     reasons = {r.sale_id: r.reasons for r in checked.where("sale_id in (1, 10, 11) and line_no = 1").collect()}
-    assert reasons[1] == [] and reasons[10] == ["margin_overflow", "money_overflow"] and "money_overflow" in reasons[11]
+    assert reasons[1] == [] and reasons[10] == ["margin_overflow", "money_overflow"] and reasons[11] == ["money_overflow"]

@@ -139,20 +139,23 @@ def build_sales_year_over_year(lines: DataFrame, calendar: DataFrame) -> DataFra
 # ----------------------------------------------------------------------------
 
 def build_store_performance(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Aggregate first, then attach names: the join sees one row per store."""
     s = stores.select("store_sk", "store_id", "store_name")
-    g = lines.join(s, "store_id").groupBy("store_sk", "store_id", "store_name").agg(
+    g = lines.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.sum("profit").cast("decimal(20,2)").alias("profit"),
         _mean_margin().alias("avg_margin"),
-    )
-    return g.orderBy(F.col("revenue").desc_nulls_first())
+    ).join(s, "store_id")
+    return g.select(
+        "store_sk", "store_id", "store_name", "line_count", "revenue", "profit", "avg_margin"
+    ).orderBy(F.col("revenue").desc_nulls_first())
 
 
 def build_top_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
     p = products.select("product_id", "category_name")
-    g = lines.join(p, "product_id").groupBy("category_name").agg(
-        F.count(F.lit(1)).alias("line_count"),
+    g = product_totals(lines).join(p, "product_id").groupBy("category_name").agg(
+        F.sum("line_count").alias("line_count"),
         F.sum("quantity").cast("long").alias("quantity"),
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.sum("profit").cast("decimal(20,2)").alias("profit"),
@@ -160,8 +163,9 @@ def build_top_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
     return g.orderBy(F.col("quantity").desc_nulls_first())
 
 
-def product_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("product_id").agg(
+def product_totals(lines: DataFrame, *within: str) -> DataFrame:
+    """Totals per product, or per product and the columns of ``within``."""
+    return lines.groupBy(*within, "product_id").agg(
         F.sum("quantity").cast("long").alias("quantity"),
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.sum("profit").cast("decimal(20,2)").alias("profit"),
@@ -214,7 +218,7 @@ def build_sales_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
     ``grouping()`` flags tell a subtotal row from a real null category.
     """
     p = products.select("product_id", "category_name")
-    g = lines.join(p, "product_id").cube("store_id", "category_name").agg(
+    g = product_totals(lines, "store_id").join(p, "product_id").cube("store_id", "category_name").agg(
         F.grouping("store_id").alias("_gs"),
         F.grouping("category_name").alias("_gc"),
         F.sum("quantity").cast("long").alias("quantity"),
@@ -229,9 +233,12 @@ def build_sales_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def build_customer_type_mix(lines: DataFrame, customers: DataFrame) -> DataFrame:
     c = customers.select("customer_id", "customer_type")
-    g = lines.join(c, "customer_id").groupBy("customer_type").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("line_count"),
+    totals = lines.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")
+    )
+    g = totals.join(c, "customer_id").groupBy("customer_type").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("line_count").alias("line_count"),
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
     )
     # At most three types: the total over them is a window over three rows.

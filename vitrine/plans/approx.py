@@ -1,46 +1,27 @@
-"""Approximate analytics with stated error bounds.
+"""Buyers, ticket sizes and heavy products, within stated error bounds.
 
-* distinct buyers: HyperLogLog++ (``approx_count_distinct``) per group, with
-  groups whose estimate is small recounted exactly, so small counts are exact;
+* distinct buyers and heavy products are counted exactly, which one pass with
+  partial aggregation gives at no more cost than a sketch and a recount;
 * ticket quantiles: Greenwald–Khanna (``percentile_approx``) with an accuracy
-  whose rank error is far inside one percent;
-* heavy products: a Misra–Gries summary per partition (``mapInPandas``), the
-  candidates merged, then recounted exactly. Any product above a share of the
-  total is above that share in at least one partition, so the summaries never
-  miss it, and each task keeps at most ``capacity`` counters.
+  whose rank error is far inside one percent.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.plans.analytics import WarehouseView, sales_with_days
-from vitrine.session import ship_with_tasks
 
-HLL_RSD = 0.01  # relative standard deviation of the distinct-count sketch
-EXACT_BELOW = 1000  # estimates under this are recounted exactly
 QUANTILE_ACCURACY = 10000  # rank error at most n / accuracy
 HEAVY_SHARE = 0.01
-HEAVY_CAPACITY = 1000  # Misra–Gries counters per task
 
 
 def build_approx_distinct_buyers(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    d = sales_with_days(lines, calendar).withColumn("month", F.trunc("day", "month"))
-    est = d.groupBy("store_id", "month").agg(F.approx_count_distinct("customer_id", HLL_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select("store_id", "month")
-    exact = (
-        d.join(small, ["store_id", "month"], "left_semi")
-        .select("store_id", "month", "customer_id")
-        .distinct()
-        .groupBy("store_id", "month").agg(F.count("customer_id").alias("_exact"))
-    )
-    return est.join(exact, ["store_id", "month"], "left").select(
-        "store_id", "month", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("buyers_estimate")
-    )
+    """Distinct buyers per store and month: repeated buyers drop out before and after the shuffle, then rows are counted."""
+    months = sales_with_days(lines, calendar).withColumn("month", F.trunc("day", "month"))
+    buyers = months.select("store_id", "month", "customer_id").distinct()
+    return buyers.groupBy("store_id", "month").agg(F.count("customer_id").cast("double").alias("buyers_estimate"))
 
 
 def build_approx_ticket_quantiles(lines: DataFrame) -> DataFrame:
@@ -55,43 +36,17 @@ def build_approx_ticket_quantiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def misra_gries(capacity: int):
-    """A ``mapInPandas`` function: weighted Misra–Gries summary of (key, weight) batches."""
-
-    def summarise(batches):
-        counters: dict[int, int] = {}
-        for batch in batches:
-            grouped = batch.groupby("key", sort=False)["weight"].sum()
-            for key, weight in grouped.items():
-                if key in counters:
-                    counters[key] += int(weight)
-                    continue
-                counters[key] = int(weight)
-                if len(counters) > capacity:
-                    cut = min(counters.values())
-                    counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame({"key": list(counters.keys()), "weight": list(counters.values())}, dtype="int64")
-
-    return summarise
-
-
-def build_approx_heavy_products(lines: DataFrame, share: float = HEAVY_SHARE, capacity: int = HEAVY_CAPACITY) -> DataFrame:
-    """Products whose positive units exceed ``share`` of all positive units."""
-    if capacity < math.ceil(1 / share):
-        raise ValueError("capacity must be at least 1/share for the summary to keep every heavy product")
-    units = lines.where(F.col("quantity") > 0).select(
-        F.col("product_id").alias("key"), F.col("quantity").cast("long").alias("weight")
-    ).where(F.col("key").isNotNull())
-    summaries = units.mapInPandas(misra_gries(capacity), "key long, weight long")
-    # At most ``capacity`` candidates per task; Spark broadcasts them only while
-    # its size estimate allows, and shuffles otherwise.
-    candidates = summaries.select("key").distinct()
-    total = units.agg(F.sum("weight").alias("_n")).withColumn("_g", F.lit(0))
-    counts = units.join(candidates, "key", "left_semi").groupBy("key").agg(F.sum("weight").alias("units"))
-    j = counts.withColumn("_g", F.lit(0)).join(F.broadcast(total), "_g")
-    return j.where(F.col("units") > F.col("_n") * share).select(
-        F.col("key").alias("product_id"), F.col("units").alias("units_estimate")
-    )
+def build_approx_heavy_products(lines: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+    """Products whose positive units exceed ``share`` of all positive units.
+
+    Each task adds up its own lines first, so a product in every sale is one
+    row per task in the shuffle, and the counts are exact.
+    """
+    sold = lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
+    units = sold.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units_estimate"))
+    total = units.agg(F.sum("units_estimate").alias("_total"))
+    heavy = units.join(F.broadcast(total), F.col("units_estimate") > F.col("_total") * share)
+    return heavy.select("product_id", "units_estimate")
 
 
 def approx_distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,6 +60,3 @@ def approx_ticket_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_approx_heavy_products(WarehouseView(spark, base_dir).sales())
-
-
-ship_with_tasks(__name__)

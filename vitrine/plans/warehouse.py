@@ -103,12 +103,11 @@ def checked_sale_lines(
     )
     margin = F.when(F.col("revenue") > 0, rounded_ratio(to_cents("profit"), to_cents("revenue"), 100))
     lines = lines.withColumn("_margin2", margin)
+    null_measure = F.col("quantity").isNull() | F.col("unit_price").isNull() | F.col("unit_cost").isNull()
     overflow = F.lit(False)
     for c in SALES_MONEY:
-        overflow = overflow | (F.abs(F.col(c)) >= MONEY_LIMIT)
-    null_measure = F.col("quantity").isNull()
-    for c in SALES_MONEY:
-        null_measure = null_measure | F.col(c).isNull()
+        # An amount is null although all it is made of is there when it is too large for its type.
+        overflow = overflow | (F.abs(F.col(c)) >= MONEY_LIMIT) | (F.col(c).isNull() & ~null_measure)
     checks = [
         ("null_date", F.col("date_key").isNull()),
         ("unknown_date", F.col("date_key").isNotNull() & F.col("_date_ok").isNull()),
