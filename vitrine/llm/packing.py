@@ -18,7 +18,7 @@ from vitrine.llm.staging import documents, stage, text_or_empty
 from vitrine.session import ship_with_tasks
 
 # How byte-level BPE vocabularies of this family split text before merging.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END = 0
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHARD_TOKENS = 4_000_000
@@ -32,15 +32,15 @@ def encoding(path: str) -> tiktoken.Encoding:
     The file names bytes by printable characters: most stand for themselves,
     the others for 256 and up in turn. In these vocabularies a merge made
     earlier has the smaller id, so ids serve as merge ranks. Special tokens
-    are left out: their names in a text are ordinary text.
+    are known but never used: their names in a text are ordinary text.
     """
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     named = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    special = {x["content"] for x in stored["added_tokens"]}
+    special = {x["content"]: x["id"] for x in stored["added_tokens"]}
     ranks = {bytes(named[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokens(docs: DataFrame, tokenizer: str, width: str) -> DataFrame:
@@ -90,12 +90,11 @@ class Shard:
     """A BM25 inverted index over the ids of one shard's documents."""
 
     def __init__(self, ids: list[np.ndarray], rarity: np.ndarray):
-        found = [np.unique(x, return_counts=True) for x in ids]
-        self.begins = np.cumsum([0] + [len(t) for t, _ in found])
-        self.terms = np.concatenate([t for t, _ in found]).astype(np.int64)
-        often = np.concatenate([n for _, n in found]).astype(np.float32)
-        owner = np.repeat(np.arange(len(ids)), np.diff(self.begins))
-        length = np.array([len(x) for x in ids], np.float32)
+        length = np.array([len(x) for x in ids])
+        found, often = np.unique(np.repeat(np.arange(len(ids)) * len(rarity), length) + np.concatenate(ids), return_counts=True)
+        owner, self.terms = np.divmod(found, len(rarity))
+        self.begins = np.searchsorted(owner, np.arange(len(ids) + 1))
+        length, often = length.astype(np.float32), often.astype(np.float32)
         self.weights = rarity[self.terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * length[owner] / length.mean()))
         order = np.argsort(self.terms, kind="stable")
         self.posted, self.posted_weights = owner[order], self.weights[order]
