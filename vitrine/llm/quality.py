@@ -55,10 +55,12 @@ def chunked(text: bytes) -> Iterator[np.ndarray]:
     n = max(1, -(-(len(text) - OVERLAP) // step))
     for k in range(0, n, CHUNKS_AT_ONCE):
         rows = min(CHUNKS_AT_ONCE, n - k)
-        part = np.frombuffer(text[k * step:(k + rows) * step + OVERLAP], np.uint8)
-        if k + rows == n and n > 1:  # the last chunk ends with the text
-            starts = np.minimum(np.arange(rows) * step, len(part) - CHUNK)
+        if k + rows == n and n > 1:  # the last chunk ends with the text, and may begin before its block
+            begin = min(k * step, len(text) - CHUNK)
+            part = np.frombuffer(text[begin:], np.uint8)
+            starts = np.minimum(k * step - begin + np.arange(rows) * step, len(part) - CHUNK)
         else:
+            part = np.frombuffer(text[k * step:(k + rows) * step + OVERLAP], np.uint8)
             part = np.pad(part, (0, max(0, rows * step + OVERLAP - len(part))))
             starts = np.arange(rows) * step
         yield part[starts[:, None] + np.arange(CHUNK)]
