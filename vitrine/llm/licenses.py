@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.license_templates import NOTICES
+from vitrine.llm.license_templates import NAMES, NOTICES
 from vitrine.llm.rolling import PrefixHashes, mixed, sliding_least
 from vitrine.llm.staging import documents, text_or_empty
 from vitrine.session import ship_with_tasks
@@ -69,15 +70,41 @@ def matches(text: bytes, templates: list[tuple[str, np.ndarray]], least: float)
     return [(name, int(begins[i]), int(ends[min(i + n - 1 + last, len(ends) - 1)]), float(share)) for name, n, i, share in found]
 
 
+def plain_words(text: str) -> str:
+    return text.encode().translate(PLAIN).decode()
+
+
+SPELLED = {" ".join(plain_words(name).split()): license for license, names in NAMES.items() for name in names}
+# A name within four words after a word that grants a license, so that the words between may differ.
+SHORT = re.compile((r"(?<![^ ])(?:under|licen[sc]ed|released|distributed|published)(?: ++[^ ]++){0,4}? ++("
+                    + "|".join(name.replace(" ", " ++") for name in sorted(SPELLED, key=len, reverse=True)) + r")(?![^ ])").encode())
+SPDX = re.compile(rb"SPDX-License-Identifier:[ \t]*+([^\r\n]*)")
+IDENTIFIER = re.compile(rb"(?:\b(?:AND|OR)\b|[( \t])*+([A-Za-z0-9][A-Za-z0-9.+-]*+)\)*+(?:[ \t]+WITH[ \t]+[A-Za-z0-9.+-]++\)*+)?")
+
+
+def short_notices(text: bytes) -> Iterator[tuple[str, int, int]]:
+    """License, begin and end in bytes of notices that only name a license, and of SPDX identifiers."""
+    for m in SHORT.finditer(text.translate(PLAIN)):
+        yield SPELLED[b" ".join(m[1].split()).decode()], m.start(), m.end()
+    for m in SPDX.finditer(text):
+        at, more = m.start(1), True
+        while more and (part := IDENTIFIER.match(text, at, m.end())):
+            yield part[1].decode(), m.start(), part.end(1)
+            at = part.end()
+            more = re.match(rb"[ \t]+(?:AND|OR)\b", text[at:at + 16])
+
+
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]], least: float = 0.8) -> DataFrame:
     """A row for each license notice in each text: doc_id, license, begin, end, containment.
 
+    Short notices that name a license in full, and SPDX identifiers, count as
+    whole (containment 1) where no longer notice of that license is found.
     Places are in characters, the end exclusive. Case, punctuation and white
     space do not matter. Long texts are read in blocks that overlap by twice
     the longest notice. A null or empty text has no notices; repeated rows
     give repeated results.
     """
-    for module in (__name__, "vitrine.llm.rolling"):
+    for module in (__name__, "vitrine.llm.rolling", "vitrine.llm.license_templates"):
         ship_with_tasks(module)
     templates = [(name, np.unique(shingles(text.encode())[0])) for name, text in notices]
     overlap = 2 * max(len(text.encode()) for _, text in notices)
@@ -90,6 +117,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]], least: float
                 for at in range(0, len(text), BLOCK):
                     for name, begin, end, share in matches(text[at:at + BLOCK + overlap], templates, least):
                         seen[name, at + begin] = (at + end, share)
+                for name, begin, end in short_notices(text):
+                    if not any(n == name and b < end and begin < e for (n, b), (e, _) in seen.items()):
+                        seen[name, begin] = (end, 1.0)
                 rows += [(doc, name, len(text[:begin].decode(errors="ignore")), len(text[:end].decode(errors="ignore")), share)
                          for (name, begin), (end, share) in sorted(seen.items())]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "begin", "end", "containment"]).astype({"doc_id": "Int64"})
