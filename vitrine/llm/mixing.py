@@ -45,19 +45,21 @@ def _settle(items: Column, seed: int) -> Column:
         up = F.least(held["size"] * (1 - held["part"]), item["size"] * item["part"])
         down = F.least(held["size"] * held["part"], item["size"] * (1 - item["part"]))
         draw = F.pmod(F.xxhash64(held["row"], item["row"], F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-        gain = F.when(draw * (up + down) < down, up).otherwise(-down)
+        # The direction is kept apart from the amount, which is 0 if the running item is whole already.
+        rises = draw * (up + down) < down
+        gain = F.when(rises, up).otherwise(-down)
         a, b = held["part"] + gain / held["size"], item["part"] - gain / item["size"]
         # The side whose bound gave the transfer is whole by construction; rounding errors must not reopen it.
-        held_whole = F.when(gain >= 0, held["size"] * (1 - held["part"]) <= item["size"] * item["part"]).otherwise(
+        held_whole = F.when(rises, held["size"] * (1 - held["part"]) <= item["size"] * item["part"]).otherwise(
             held["size"] * held["part"] <= item["size"] * (1 - item["part"]))
         whole_row = F.when(held_whole, held["row"]).otherwise(item["row"])
-        whole_full = F.when(held_whole, gain >= 0).otherwise(gain < 0)
+        whole_full = F.when(held_whole, rises).otherwise(~rises)
         left = F.when(held_whole, F.struct(item["size"].alias("size"), item["row"].alias("row"), b.alias("part"))).otherwise(
             F.struct(held["size"].alias("size"), held["row"].alias("row"), a.alias("part")))
         return F.struct(left.alias("held"), F.when(whole_full, F.concat(state["taken"], F.array(whole_row))).otherwise(state["taken"]).alias("taken"))
 
     start = F.struct(items[0].alias("held"), F.array().cast("array<bigint>").alias("taken"))
-    return F.aggregate(F.slice(items, 2, GROUP * 4), start, step)
+    return F.aggregate(F.slice(items, 2, F.size(items)), start, step)
 
 
 def mix(docs: DataFrame, weights, share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
