@@ -123,5 +123,6 @@ def test_every_character_is_split_as_the_tokenizer_splits_it():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     splitter = token_counts.Splitter(tokenizer)
     for c in [*range(1, 0xD800, 7), *range(0xE000, 0x20000, 7), *range(0x2B700, 0x2B900), *range(0x323A0, 0x33480, 5)]:
-        text = f"x{chr(c)}1{chr(c)}!{chr(c)} {chr(c)}"
-        assert list(splitter.pre_tokens(text)) == [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)], hex(c)
+        text = f"x{chr(c)}1{chr(c)}!{chr(c)} {chr(c)}  {chr(c)}x {chr(c)}{chr(c)}"
+        found = [token for match in token_counts.STRETCH.finditer(text) for token in splitter.pre_tokens(match[0])]
+        assert found == [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)], hex(c)
