@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
 import unicodedata
 from collections import defaultdict
-from itertools import chain
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +20,7 @@ from vitrine.session import ship_with_tasks
 
 # How byte-level BPE tokenizers of this family split text before merging.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A run without white space, with the space before it, or white space: no pre-token crosses its edges.
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-STRETCH = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 8_000_000
 
 
 class Splitter:
@@ -62,24 +57,6 @@ class Splitter:
         return (text[a:b] for _, (a, b) in self.library.pre_tokenize_str(text))
 
 
-class Numbered(dict):
-    """For each stretch of text, the numbers of its pre-tokens in a block, counted from 0 as they first appear."""
-
-    def __init__(self, splitter: Splitter):
-        super().__init__()
-        self.splitter, self.seen = splitter, defaultdict()
-        self.seen.default_factory = self.seen.__len__
-
-    def __missing__(self, stretch: str) -> tuple[int, ...]:
-        self[stretch] = numbers = tuple(self.seen[token] for token in self.splitter.pre_tokens(stretch))
-        return numbers
-
-    def count(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the pre-tokens in some texts, rising, and how often each occurs."""
-        found = chain.from_iterable(self[match[0]] for text in texts for match in STRETCH.finditer(text))
-        return np.unique(np.fromiter(found, np.int32), return_counts=True)
-
-
 def packed(values: np.ndarray) -> bytes:
     """Small whole numbers with the bytes of equal rank side by side, which compresses well."""
     return values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -92,29 +69,33 @@ def unpacked(data: bytes) -> np.ndarray:
 def frequencies(texts: DataFrame, splitter: Splitter) -> DataFrame:
     """How often each pre-token occurs in each document, a block of documents in a row.
 
-    A block holds about 32 million characters, or one longer text. Its row lists
+    A block holds about 8 million characters, or one longer text. Its row lists
     its distinct pre-tokens once. For each document in turn, `sizes` says how
     many of them it has, `steps` which ones (as differences) and `counts` how often.
     """
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = TaskContext.get().partitionId() << 32
-        rows, chars, numbered = [], 0, Numbered(splitter)
+        rows, chars, seen = [], 0, defaultdict()
+        seen.default_factory = seen.__len__
 
         def block_row() -> pd.DataFrame:
             ids, sizes, special, found = zip(*rows)
             numbers, counts = (np.concatenate(x) for x in zip(*found))
             return pd.DataFrame({"block": [block], "doc_ids": [list(ids)], "n_bytes": [list(sizes)], "names": [list(special)],
                                  "sizes": [[len(x[0]) for x in found]], "steps": [packed(np.diff(numbers, prepend=0))],
-                                 "counts": [packed(counts)], "pre_tokens": [list(numbered.seen)]})
+                                 "counts": [packed(counts)], "pre_tokens": [list(seen)]})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
                 between, special = splitter.parts(text)
-                rows.append((None if pd.isna(doc_id) else int(doc_id), len(text.encode()), special, numbered.count(between)))
+                numbers = np.fromiter((seen[token] for part in between for token in splitter.pre_tokens(part)), np.int32)
+                rows.append((None if pd.isna(doc_id) else int(doc_id), len(text.encode()), special, np.unique(numbers, return_counts=True)))
                 chars += len(text)
                 if chars >= BLOCK_CHARS:
                     yield block_row()
-                    rows, chars, numbered, block = [], 0, Numbered(splitter), block + 1
+                    block, chars = block + 1, 0
+                    rows.clear()
+                    seen.clear()
         if rows:
             yield block_row()
 
@@ -140,21 +121,26 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             # Equal pre-tokens follow each other.
             first = (batch["pre_token"] != batch["pre_token"].shift()).to_numpy()
             found = tokenizer.encode_batch(batch["pre_token"][first].tolist(), add_special_tokens=False)
-            yield batch[["block", "number"]].assign(pieces=np.array([len(x) for x in found], np.int32)[np.cumsum(first) - 1])
+            pieces = np.array([len(x) for x in found], np.int32)[np.cumsum(first) - 1]
+            places = batch.groupby("block").indices
+            numbers = batch["number"].to_numpy()
+            yield pd.DataFrame([(block, packed(numbers[at]), packed(pieces[at])) for block, at in places.items()], columns=["block", "numbers", "pieces"])
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                pieces = np.array(row.pieces if row.pieces is not None else [], np.int64)
+                pieces = np.zeros(row.n_pre_tokens, np.int64)
+                for part in row.parts if row.parts is not None else []:
+                    pieces[unpacked(part["numbers"])] = unpacked(part["pieces"])
                 each = pieces[np.cumsum(unpacked(row.steps))] * unpacked(row.counts)
                 tokens = np.bincount(np.repeat(np.arange(len(row.sizes)), row.sizes), each, len(row.sizes)).astype(np.int64)
                 ids = pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids], "Int64")
                 yield pd.DataFrame({"doc_id": ids, "n_bytes": row.n_bytes, "n_tokens": tokens + row.names})
 
     listed = blocks.select("block", F.posexplode("pre_tokens").alias("number", "pre_token"))
-    pieces = listed.repartition("pre_token").sortWithinPartitions("pre_token").mapInPandas(encode, "block long, number int, pieces int")
-    by_block = pieces.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("number", "pieces")))["pieces"].alias("pieces"))
-    return blocks.drop("pre_tokens").join(by_block, "block", "left").mapInPandas(add_up, "doc_id long, n_bytes long, n_tokens long")
+    pieces = listed.repartition("pre_token").sortWithinPartitions("pre_token").mapInPandas(encode, "block long, numbers binary, pieces binary")
+    by_block = pieces.groupBy("block").agg(F.collect_list(F.struct("numbers", "pieces")).alias("parts"))
+    return blocks.withColumn("n_pre_tokens", F.size("pre_tokens")).drop("pre_tokens").join(by_block, "block", "left").mapInPandas(add_up, "doc_id long, n_bytes long, n_tokens long")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
