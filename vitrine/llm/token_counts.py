@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 import unicodedata
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer, pre_tokenizers
 
 from vitrine.llm.staging import documents, stage, text_or_empty
@@ -21,6 +23,7 @@ from vitrine.session import ship_with_tasks
 # How byte-level BPE tokenizers of this family split text before merging.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BLOCK_CHARS = 8_000_000
+BUCKETS = 4096
 
 
 class Splitter:
@@ -66,41 +69,68 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
+def listed(tokens: list[str]) -> dict:
+    return {"text": "".join(tokens), "lengths": packed(np.array([len(t) for t in tokens]))}
+
+
+def unlisted(text: str, lengths: bytes) -> list[str]:
+    ends = np.cumsum(unpacked(lengths)).tolist()
+    return [text[a:b] for a, b in zip([0, *ends], ends)]
+
+
+FREQUENCIES = ("block long, doc_ids array<long>, n_bytes array<long>, names array<long>, sizes array<int>, steps binary, counts binary, "
+               "buckets array<struct<bucket:int, text:string, lengths:binary>>")
+
+
+def block_row(block: int, rows: list[tuple], seen: dict[str, int]) -> dict:
+    """The frequencies of a block's documents, with its pre-tokens numbered anew, bucket by bucket."""
+    ids, n_bytes, names, found = zip(*rows)
+    sizes = [len(numbers) for numbers, _ in found]
+    numbers, counts = (np.concatenate(x) for x in zip(*found))
+    tokens = list(seen)
+    bucket = np.array([zlib.crc32(t.encode()) % BUCKETS for t in tokens], np.int64)
+    order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(tokens), np.int64)
+    place[order] = np.arange(len(tokens))
+    key = np.repeat(np.arange(len(rows)), sizes) << 32 | place[numbers]
+    by_place = np.argsort(key)
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    buckets = [{"bucket": int(bucket[part[0]])} | listed([tokens[i] for i in part]) for part in np.split(order, starts[1:]) if len(part)]
+    return {"block": block, "doc_ids": ids, "n_bytes": n_bytes, "names": names, "sizes": sizes,
+            "steps": packed(np.diff(key[by_place] & 0xFFFFFFFF, prepend=0)), "counts": packed(counts[by_place]), "buckets": buckets}
+
+
 def frequencies(texts: DataFrame, splitter: Splitter) -> DataFrame:
     """How often each pre-token occurs in each document, a block of documents in a row.
 
     A block holds about 8 million characters, or one longer text. Its row lists
-    its distinct pre-tokens once. For each document in turn, `sizes` says how
-    many of them it has, `steps` which ones (as differences) and `counts` how often.
+    its distinct pre-tokens once, in buckets by a hash. For each document in
+    turn, `sizes` says how many of them it has, `steps` which ones (as
+    differences) and `counts` how often.
     """
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    spark = texts.sparkSession
+    schema = to_arrow_schema(spark.createDataFrame([], FREQUENCIES).schema)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         rows, chars, seen = [], 0, defaultdict()
         seen.default_factory = seen.__len__
-
-        def block_row() -> pd.DataFrame:
-            ids, sizes, special, found = zip(*rows)
-            numbers, counts = (np.concatenate(x) for x in zip(*found))
-            return pd.DataFrame({"block": [block], "doc_ids": [list(ids)], "n_bytes": [list(sizes)], "names": [list(special)],
-                                 "sizes": [[len(x[0]) for x in found]], "steps": [packed(np.diff(numbers, prepend=0))],
-                                 "counts": [packed(counts)], "pre_tokens": [list(seen)]})
-
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py()
                 between, special = splitter.parts(text)
                 numbers = np.fromiter((seen[token] for part in between for token in splitter.pre_tokens(part)), np.int32)
-                rows.append((None if pd.isna(doc_id) else int(doc_id), len(text.encode()), special, np.unique(numbers, return_counts=True)))
+                rows.append((doc_id, len(text.encode()), special, np.unique(numbers, return_counts=True)))
                 chars += len(text)
                 if chars >= BLOCK_CHARS:
-                    yield block_row()
+                    yield pa.RecordBatch.from_pylist([block_row(block, rows, seen)], schema)
                     block, chars = block + 1, 0
                     rows.clear()
                     seen.clear()
         if rows:
-            yield block_row()
+            yield pa.RecordBatch.from_pylist([block_row(block, rows, seen)], schema)
 
-    return texts.mapInPandas(split, "block long, doc_ids array<long>, n_bytes array<long>, names array<long>, sizes array<int>, "
-                                    "steps binary, counts binary, pre_tokens array<string>")
+    return texts.mapInArrow(split, FREQUENCIES)
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -116,31 +146,34 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     blocks = stage(frequencies(texts, Splitter(tokenizer)), "pre-tokens")
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, current = {}, None
         for batch in batches:
-            # Equal pre-tokens follow each other.
-            first = (batch["pre_token"] != batch["pre_token"].shift()).to_numpy()
-            found = tokenizer.encode_batch(batch["pre_token"][first].tolist(), add_special_tokens=False)
-            pieces = np.array([len(x) for x in found], np.int32)[np.cumsum(first) - 1]
-            places = batch.groupby("block").indices
-            numbers = batch["number"].to_numpy()
-            yield pd.DataFrame([(block, packed(numbers[at]), packed(pieces[at])) for block, at in places.items()], columns=["block", "numbers", "pieces"])
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            rows = batch.to_pylist()
+            for row in rows:
+                if row["bucket"] != current:
+                    pieces, current = {}, row["bucket"]
+                tokens = unlisted(row.pop("text"), row.pop("lengths"))
+                for token in tokens:
+                    if token not in pieces:
+                        pieces[token] = len(tokenizer.encode(token, add_special_tokens=False))
+                row["pieces"] = packed(np.array([pieces[token] for token in tokens]))
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"block": pa.int64(), "bucket": pa.int32(), "pieces": pa.binary()}.items()))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples():
-                pieces = np.zeros(row.n_pre_tokens, np.int64)
-                for part in row.parts if row.parts is not None else []:
-                    pieces[unpacked(part["numbers"])] = unpacked(part["pieces"])
-                each = pieces[np.cumsum(unpacked(row.steps))] * unpacked(row.counts)
-                tokens = np.bincount(np.repeat(np.arange(len(row.sizes)), row.sizes), each, len(row.sizes)).astype(np.int64)
-                ids = pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids], "Int64")
-                yield pd.DataFrame({"doc_id": ids, "n_bytes": row.n_bytes, "n_tokens": tokens + row.names})
-
-    listed = blocks.select("block", F.posexplode("pre_tokens").alias("number", "pre_token"))
-    pieces = listed.repartition("pre_token").sortWithinPartitions("pre_token").mapInPandas(encode, "block long, numbers binary, pieces binary")
-    by_block = pieces.groupBy("block").agg(F.collect_list(F.struct("numbers", "pieces")).alias("parts"))
-    return blocks.withColumn("n_pre_tokens", F.size("pre_tokens")).drop("pre_tokens").join(by_block, "block", "left").mapInPandas(add_up, "doc_id long, n_bytes long, n_tokens long")
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                pieces = np.concatenate([np.zeros(0, np.int64), *[unpacked(part) for part in row["pieces"] or []]])
+                each = pieces[np.cumsum(unpacked(row["steps"]))] * unpacked(row["counts"])
+                tokens = np.bincount(np.repeat(np.arange(len(row["sizes"])), row["sizes"]), each, len(row["sizes"])).astype(np.int64)
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_bytes": pa.array(row["n_bytes"], pa.int64()),
+                                                  "n_tokens": tokens + row["names"]})
+
+    buckets = blocks.select("block", F.inline("buckets")).repartition("bucket").sortWithinPartitions("bucket")
+    encoded = buckets.mapInArrow(encode, "block long, bucket int, pieces binary")
+    by_block = encoded.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "pieces")))["pieces"].alias("pieces"))
+    return blocks.drop("buckets").join(by_block, "block", "left").mapInArrow(add_up, "doc_id long, n_bytes long, n_tokens long")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
