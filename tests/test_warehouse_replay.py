@@ -121,3 +121,19 @@ def test_incremental_sales_replay_equals_nightly_runs(spark):
     # Sale 3 is behind the mark and lost; sale 4 has no status; sale 2's re-sent version is later, so appended again.
     assert sorted((r.sale_id, r.line_no) for r in bulk.collect()) == [(1, 1), (2, 1), (2, 1), (2, 2)]
     assert [r.rows_inserted for r in summary.orderBy("run_date").collect()] == [1, 2, 0, 1]
+
+
+def test_surviving_stock_version_keeps_its_own_moves(spark):
+    # Made-up readings: 12 counts 4 after 10, then is corrected to null (rejected), so its first version stays.
+    # Reading 13 is corrected from 9 to 7; reading 21 moves to another store with its correction.
+    from vitrine.plans.warehouse import checked_stock_rows, replay_fact_stock
+    from vitrine.sources.schemas import STOCK_READINGS
+
+    rows = [
+        (11, 1, 4107, 10, "2024-03-01", D1, 0), (12, 1, 4107, 4, "2024-03-01", D1, 1), (13, 1, 4107, 9, "2024-03-02", D2, 2),
+        (12, 1, 4107, None, "2024-03-01", D2, 3), (13, 1, 4107, 7, "2024-03-02", D3, 4),
+        (21, 2, 4107, 5, "2024-03-01", D1, 5), (21, 1, 4107, 6, "2024-03-01", D3, 6),
+    ]
+    checked = checked_stock_rows(spark.createDataFrame(rows, STOCK_READINGS), b.catalog(spark), b.shops(spark))
+    got = {r.stock_id: (r.opening_qty, r.closing_qty, r.inflow, r.outflow, r.loaded_at) for r in replay_fact_stock(checked).collect()}
+    assert got == {11: (0, 10, 0, 0, D1), 12: (10, 4, 0, 6, D1), 13: (0, 7, 0, 0, D3), 21: (7, 6, 0, 1, D3)}

@@ -33,15 +33,25 @@ def rounded_ratio(numerator_cents, denominator_cents, multiplier: int, precision
     gives a fraction to 2 places and ``multiplier=10000`` a percentage to 2
     places.
     """
-    n = _col(numerator_cents).cast("decimal(20,0)")
-    d = F.nullif(_col(denominator_cents).cast("decimal(20,0)"), F.lit(0))
-    scaled = (F.abs(n) * F.lit(2 * multiplier) + F.abs(d)).cast("decimal(38,0)")
-    twice = (F.abs(d) * 2).cast("decimal(22,0)")
-    hundredths = ((scaled - scaled % twice) / twice).cast("decimal(36,0)")  # a whole number, so nothing is rounded
+    n, d = _col(numerator_cents), F.nullif(_col(denominator_cents), F.lit(0))
+    small = 2**61 // (2 * multiplier)
+    fits = n.between(-small, small) & d.between(-(2**61), 2**61)
+    ln, ld = F.abs(n.try_cast("long")), F.abs(d.try_cast("long"))
+    # Most amounts fit a 64-bit product; decimals are several times slower.
+    hundredths = F.when(fits, F.call_function("div", ln * (2 * multiplier) + ld, ld * 2).cast("decimal(36,0)")).otherwise(
+        _wide_ratio(n, d, multiplier))
     signed = F.when((n < 0) != (d < 0), -hundredths).otherwise(hundredths)
     return (signed * F.lit(0.01).cast("decimal(2,2)")).try_cast(f"decimal({precision},2)")
 
 
+def _wide_ratio(n: Column, d: Column, multiplier: int) -> Column:
+    """round(abs(n) * multiplier / abs(d)) for any 64-bit amounts."""
+    n, d = F.abs(n.cast("decimal(20,0)")), F.abs(d.cast("decimal(20,0)"))
+    scaled = (n * F.lit(2 * multiplier) + d).cast("decimal(38,0)")
+    twice = (d * 2).cast("decimal(22,0)")
+    return ((scaled - scaled % twice) / twice).cast("decimal(36,0)")  # a whole number, so nothing is rounded
+
+
 def rounded_mean(sum_cents, count) -> Column:
     """Mean of 2-place values from their sum in cents and their count, to 2 places."""
     return rounded_ratio(sum_cents, count, 1, precision=7)

@@ -167,25 +167,24 @@ CTE["warehouse_stock"] = f"""
 current_readings AS (
   SELECT * FROM stock_readings QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC, _row_pos DESC) = 1
 ),
-reading_series AS (
-  SELECT r.id, CAST(COALESCE(prev, 0) AS INTEGER) AS opening_qty,
-         CAST(COALESCE(greatest(quantity - prev, 0), 0) AS INTEGER) AS inflow,
-         CAST(COALESCE(greatest(prev - quantity, 0), 0) AS INTEGER) AS outflow,
-         CAST(COALESCE(prev, 0) * CAST(c.cost_price AS DECIMAL(10,2)) AS DECIMAL(10,2)) AS opening_value
-  FROM (SELECT *, lag(quantity) OVER (PARTITION BY store_id, product_id ORDER BY _row_pos, id) AS prev FROM current_readings) r
-  LEFT JOIN latest_catalog c ON c.id = r.product_id
-),
 day_versions AS (
   SELECT v.id AS stock_id, v.store_id, v.product_id, {date_key(iso_date('v.updated_at'))} AS date_key,
          v.quantity AS closing_qty, CAST(v.quantity * CAST(c.cost_price AS DECIMAL(10,2)) AS DECIMAL(10,2)) AS closing_value,
-         v._ingested_at AS loaded_at, v._row_pos, c.id IS NOT NULL AS known_product
+         CAST(c.cost_price AS DECIMAL(10,2)) AS cost, v._ingested_at AS loaded_at, v._row_pos, c.id IS NOT NULL AS known_product
   FROM stock_readings v LEFT JOIN latest_catalog c ON c.id = v.product_id
   QUALIFY row_number() OVER (PARTITION BY v.id, CAST(v._ingested_at AS DATE) ORDER BY v._ingested_at DESC, v._row_pos DESC) = 1
 ),
+quantity_before AS (
+  SELECT v.stock_id, v._row_pos, arg_max({{'quantity': r.quantity}}, r._row_pos).quantity AS prev
+  FROM day_versions v JOIN current_readings r
+    ON r.store_id = v.store_id AND r.product_id = v.product_id AND r.id <> v.stock_id AND r._row_pos < v._row_pos
+  GROUP BY v.stock_id, v._row_pos
+),
 accepted_stock AS (
-  SELECT d.*, s.opening_qty, s.inflow, s.outflow, s.opening_value,
+  SELECT d.*, CAST(COALESCE(prev, 0) AS INTEGER) AS opening_qty, CAST(COALESCE(greatest(closing_qty - prev, 0), 0) AS INTEGER) AS inflow,
+         CAST(COALESCE(greatest(prev - closing_qty, 0), 0) AS INTEGER) AS outflow, CAST(COALESCE(prev, 0) * cost AS DECIMAL(10,2)) AS opening_value,
          min(CAST(d.loaded_at AS DATE)) OVER (PARTITION BY d.stock_id) AS first_day
-  FROM day_versions d LEFT JOIN reading_series s ON s.id = d.stock_id
+  FROM day_versions d LEFT JOIN quantity_before b ON b.stock_id = d.stock_id AND b._row_pos = d._row_pos
   WHERE d.date_key IS NOT NULL AND d.store_id IN (SELECT id FROM shops) AND d.known_product
     AND d.closing_qty IS NOT NULL AND d.closing_value IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY d.stock_id ORDER BY d.loaded_at DESC, d._row_pos DESC) = 1

@@ -18,7 +18,7 @@ from vitrine.functions.money import money
 from vitrine.functions.text import classify_tax_id
 from vitrine.functions.timestamps import calendar_columns, date_key, parse_iso_date, parse_iso_timestamp
 from vitrine.operators.items import explode_items
-from vitrine.operators.versions import current_version, keep_last, latest_catalog
+from vitrine.operators.versions import content_hash, current_version, keep_last, latest_catalog
 from vitrine.sources.raw import RawTables
 
 FALLBACK_CALENDAR_START = dt.date(2023, 1, 1)
@@ -295,10 +295,13 @@ def stock_series(readings: DataFrame, catalog: DataFrame | None, order_by=("_row
     cost is 0.
     """
     w = Window.partitionBy("store_id", "product_id").orderBy(*order_by)
-    prev = F.lag("quantity").over(w)
-    s = readings.withColumn("_prev", prev)
+    return stock_movements(readings.withColumn("_prev", F.lag("quantity").over(w)), catalog)
+
+
+def stock_movements(readings: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """Quantities and values of readings that know the quantity before them (``_prev``)."""
     change = F.col("quantity").cast("long") - F.col("_prev").cast("long")
-    s = s.withColumns(
+    s = readings.withColumns(
         {
             "opening_qty": F.coalesce(F.col("_prev"), F.lit(0)).cast("int"),
             "closing_qty": F.col("quantity"),
@@ -321,17 +324,28 @@ def stock_series(readings: DataFrame, catalog: DataFrame | None, order_by=("_row
     )
 
 
-def reading_values(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each reading's own date key, closing quantity and value (no series context)."""
-    cat = _catalog_values(catalog).select("_cat_id", "_cat_cost")
-    r = readings.join(cat, readings["product_id"] == cat["_cat_id"], "left")
-    return r.select(
-        "*",
-        F.col("id").alias("stock_id"),
-        date_key(parse_iso_date("updated_at")).alias("date_key"),
-        F.col("quantity").alias("closing_qty"),
-        money(F.col("quantity") * F.col("_cat_cost")).alias("closing_value"),
+def nightly_versions(stock: DataFrame) -> DataFrame:
+    """Each reading's last row of every night, with the quantity before it (``_prev``).
+
+    A version is placed in the series of its own store and product, among the
+    current versions of all other readings: the one before it there gives
+    ``_prev``. ``_batch`` is the night, the UTC date the row landed.
+    """
+    newest = Window.partitionBy("id").orderBy(F.col("_ingested_at").desc(), F.col("_row_pos").desc(), content_hash(stock).desc())
+    rows = stock.withColumn("_batch", F.to_date("_ingested_at")).withColumns(
+        {"_rank": F.row_number().over(newest), "_later": F.lag("_batch").over(newest)}
     )
+    rows = rows.where(F.col("_later").isNull() | (F.col("_later") != F.col("_batch")))
+    series = Window.partitionBy("store_id", "product_id").orderBy("_row_pos", "id")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    current = F.col("_rank") == 1
+    quantity = F.struct(F.col("id"), F.col("quantity"))
+    rows = rows.withColumn("_one_back", F.last(F.when(current, quantity), ignorenulls=True).over(earlier))
+    # A version's own current row may come before it; then the current row before that one counts.
+    both = F.struct(F.col("id"), F.col("quantity"), F.col("_one_back.quantity").alias("before"))
+    rows = rows.withColumn("_last", F.last(F.when(current, both), ignorenulls=True).over(earlier))
+    prev = F.when(F.col("_last.id") == F.col("id"), F.col("_last.before")).otherwise(F.col("_last.quantity"))
+    return rows.withColumn("_prev", prev).drop("_rank", "_later", "_one_back", "_last")
 
 
 def build_fact_stock(stock: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -15,8 +15,6 @@ reasons in a quarantine table instead of failing the load.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +22,11 @@ from vitrine.functions.money import rounded_ratio, to_cents
 from vitrine.functions.text import classify_tax_id
 
 from vitrine.operators.upsert import replay_upserts
-from vitrine.operators.versions import keep_top
 from vitrine.plans.silver import (
     catalog_with_categories,
-    current_readings,
-    reading_values,
+    nightly_versions,
     sale_lines,
-    stock_series,
+    stock_movements,
     transfer_lines,
 )
 from vitrine.functions.money import money
@@ -188,23 +184,10 @@ def checked_stock_rows(
 ) -> DataFrame:
     """Each reading's version as of each nightly batch, with fact_stock values and ``reasons``.
 
-    A batch carries a reading's latest version landed that day. Quantities
-    along the series (opening, inflow, outflow) come from the current
-    versions; store, product, date and closing values are the version's own.
+    A batch carries a reading's latest version landed that day. Its values are
+    those it would have if it were the reading's current version.
     """
-    series = stock_series(current_readings(stock), catalog).select(
-        F.col("stock_id").alias("_sid"), "opening_qty", "inflow", "outflow", "opening_value"
-    )
-    versions = keep_top(
-        stock.withColumn("_batch", batch_day()),
-        ["id", "_batch"],
-        [F.col("_ingested_at").desc(), F.col("_row_pos").desc()],
-    )
-    own = reading_values(versions, catalog).select(
-        "stock_id", "store_id", "product_id", "date_key", "closing_qty", "closing_value",
-        F.col("_ingested_at").alias("loaded_at"), "_row_pos", "_batch", "_cat_id",
-    )
-    rows = own.join(series, own["stock_id"] == series["_sid"], "left").drop("_sid")
+    rows = stock_movements(nightly_versions(stock), catalog).withColumn("loaded_at", F.col("_ingested_at"))
     rows = with_calendar_flag(rows, calendar).join(
         id_flags(shops, "id", "_sk", "_store_ok"), F.col("store_id") == F.col("_sk"), "left"
     )
@@ -216,13 +199,7 @@ def checked_stock_rows(
         ("null_product", F.col("product_id").isNull()),
         ("unknown_product", F.col("product_id").isNotNull() & F.col("_cat_id").isNull()),
         ("null_measure", F.col("closing_qty").isNull() | F.col("closing_value").isNull()),
-        (
-            "money_overflow",
-            F.coalesce(
-                (F.abs(F.col("closing_value")) >= MONEY_LIMIT) | (F.abs(F.col("opening_value")) >= MONEY_LIMIT),
-                F.lit(False),
-            ),
-        ),
+        ("money_overflow", F.coalesce(F.abs(F.col("closing_value")) >= MONEY_LIMIT, F.lit(False))),
     ]
     return rows.withColumn("reasons", _reasons(checks))
 
@@ -231,7 +208,7 @@ def replay_fact_stock(checked: DataFrame, with_keys: bool = True) -> DataFrame:
     """Warehouse stock fact after every nightly batch: one row per accepted reading id."""
     accepted = checked.where(F.size("reasons") == 0).select(
         "stock_id", "store_id", "product_id", "date_key", "opening_qty", "closing_qty", "inflow", "outflow",
-        F.col("opening_value").cast("decimal(10,2)").alias("opening_value"),
+        F.col("opening_value").try_cast("decimal(10,2)").alias("opening_value"),
         F.col("closing_value").cast("decimal(10,2)").alias("closing_value"),
         "loaded_at", "_row_pos", "_batch",
     )
