@@ -29,6 +29,7 @@ def upsert(
     key_name: str | None = None,
     key_order: Sequence[str] | None = None,
     next_key: int | None = None,
+    batch_col: str | None = None,
 ) -> DataFrame:
     """Apply one batch to a stored table.
 
@@ -40,7 +41,9 @@ def upsert(
 
     New rows get surrogate keys ``key_name`` after the current maximum (or from
     ``next_key`` when the caller tracks it), in ``key_order``. ``batch`` must
-    hold one row per key.
+    hold one row per key. It may stand for several nights at once: then
+    ``batch_col`` names the night each key came first, and new keys are
+    numbered night by night.
     """
     t = target.withColumn("_in_t", F.lit(True))
     b = batch.withColumn("_in_b", F.lit(True))
@@ -67,9 +70,10 @@ def upsert(
             out.append(F.when(in_t, F.col(f"_t_{c}")).otherwise(F.col(f"_b_{c}")).alias(c))
         else:
             out.append(F.col(f"_t_{c}").alias(c))
-    merged = j.select(*out, (~in_t).alias("_new"), F.col(f"_t_{key_name}").alias("_old_key") if key_name else F.lit(None).alias("_old_key"))
+    group = F.col(f"_b_{batch_col}") if batch_col else F.lit(0)
+    merged = j.select(*out, group.alias("_group"), (~in_t).alias("_new"), F.col(f"_t_{key_name}").alias("_old_key") if key_name else F.lit(None).alias("_old_key"))
     if key_name is None:
-        return merged.drop("_new", "_old_key")
+        return merged.drop("_group", "_new", "_old_key")
     if next_key is not None:
         start = target.sparkSession.range(1).select(F.lit(next_key).cast("long").alias("_start"))
     else:
@@ -78,7 +82,7 @@ def upsert(
     start = start.withColumn("_g", F.lit(0))
     new_rows = merged.where("_new").withColumn("_g", F.lit(0)).join(F.broadcast(start), "_g")
     order = list(key_order or keys)
-    new_rows = assign_sequential_keys(new_rows, key_name, "_g", order, start=F.col("_start")).drop("_start", "_g")
+    new_rows = assign_sequential_keys(new_rows, key_name, "_group", order, start=F.col("_start")).drop("_start", "_g")
     old_rows = merged.where(~F.col("_new")).withColumn(key_name, F.col("_old_key"))
     cols = [key_name, *[c for c in target.columns if c != key_name]]
     return old_rows.select(*cols).unionByName(new_rows.select(*cols))
@@ -93,6 +97,7 @@ def replay_upserts(
     first_cols: Sequence[str] = (),
     key_name: str | None = None,
     key_order: Sequence[str] | None = None,
+    keep_first_batch: bool = False,
 ) -> DataFrame:
     """Final state of a table after applying every batch of ``rows`` in order.
 
@@ -101,7 +106,8 @@ def replay_upserts(
     that is least by ``(batch_col, rest of last_order descending)`` (the
     inserting version; the rest of ``last_order`` must be numeric). Surrogate keys are numbered consecutively from 1 by (first batch,
     ``key_order``), which is what inserting each batch's new keys in order
-    gives. One aggregation per key; no per-batch loop.
+    gives. One aggregation per key; no per-batch loop. ``keep_first_batch``
+    adds the column ``_first_batch``.
     """
     # Ties on ``last_order`` between different versions go to the greater content
     # hash, so the choice is the same in every attempt of a task.
@@ -117,4 +123,4 @@ def replay_upserts(
     state = state.select(*cols, "_first_batch")
     if key_name is not None:
         state = assign_sequential_keys(state, key_name, "_first_batch", list(key_order or keys))
-    return state.drop("_first_batch")
+    return state if keep_first_batch else state.drop("_first_batch")

@@ -135,6 +135,30 @@ def duplicate_keys(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
+def broken_rules(table: DataFrame, name: str) -> str | None:
+    """What keeps a written warehouse table from being published, or None.
+
+    Its columns must have their declared types and its business key must be
+    filled and unique. A fact must also keep its required columns, number
+    ranges and text lengths; the source allows gaps in dimensions.
+    """
+    t = spec(name)
+    types = {f.name: f.dataType.simpleString() for f in table.schema}
+    wrong = [c for c, kind in declared_columns(t) if c != "load_round" and types.get(c) != kind]
+    if wrong:
+        return f"{name}: missing or of another type: {', '.join(wrong)}"
+    gap = F.greatest(*[F.col(c).isNull() for c in t.business_key], F.lit(False))
+    keys = duplicate_keys(table, t.business_key).agg(F.count(F.lit(1)).alias("n")).first().n
+    empty = table.where(gap).count()
+    if keys or empty:
+        return f"{name}: {keys} repeated and {empty} incomplete values of ({', '.join(t.business_key)})"
+    if t.kind == "fact":
+        bad = conform(table, name).select(F.explode("violations").alias("rule")).groupBy("rule").count().orderBy("rule").collect()
+        if bad:
+            return f"{name}: " + ", ".join(f"{r['rule']} in {r['count']} rows" for r in bad)
+    return None
+
+
 VIEWS = ["weekly_sales", "sales_growth", "store_performance", "top_categories", "top_products", "current_stock_value"]
 
 

@@ -15,6 +15,9 @@ reasons in a quarantine table instead of failing the load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +94,7 @@ def checked_sale_lines(
     its quantity and money are present, money magnitudes are below 10^8 and
     its margin (rounded to 2 places) is below 1000 in magnitude.
     """
-    lines = sale_lines(checkouts, catalog).withColumn("loaded_at", F.col("_ingested_at"))
+    lines = sale_lines(checkouts, catalog).withColumns({"loaded_at": F.col("_ingested_at"), "_batch": batch_day()})
     lines = (
         with_calendar_flag(lines, calendar)
         .join(id_flags(shops, "id", "_sk", "_store_ok"), F.col("store_id") == F.col("_sk"), "left")
@@ -120,14 +123,13 @@ def checked_sale_lines(
     return lines.withColumn("reasons", _reasons(checks))
 
 
-def warehouse_sales_values(lines: DataFrame) -> DataFrame:
+def warehouse_sales_values(checked: DataFrame) -> DataFrame:
     """Accepted lines in the warehouse fact's types (money NUMERIC(10,2), margin NUMERIC(5,2))."""
-    return lines.select(
+    return accepted(checked).select(
         "sale_id", "line_no", "date_key", "store_id", "customer_id", "product_id", "quantity",
         *[F.col(c).cast("decimal(10,2)").alias(c) for c in SALES_MONEY],
         F.col("_margin2").cast("decimal(5,2)").alias("margin"),
-        "loaded_at",
-        batch_day("loaded_at").alias("_batch"),
+        "loaded_at", "_batch",
     )
 
 
@@ -137,17 +139,7 @@ def replay_fact_sales(checked: DataFrame, with_keys: bool = True) -> DataFrame:
     Each key holds its accepted version with the greatest ``loaded_at``;
     ``sale_sk`` numbers keys from 1 by (day first accepted, sale_id, line_no).
     """
-    accepted = warehouse_sales_values(checked.where(F.size("reasons") == 0))
-    value_cols = [c for c in FACT_SALES_WAREHOUSE_COLUMNS if c not in ("sale_sk", "sale_id", "line_no")]
-    return replay_upserts(
-        accepted,
-        keys=["sale_id", "line_no"],
-        batch_col="_batch",
-        last_order=["loaded_at"],
-        update_cols=value_cols,
-        key_name="sale_sk" if with_keys else None,
-        key_order=["sale_id", "line_no"],
-    )
+    return replay(LOADS["fact_sales"], warehouse_sales_values(checked), with_keys)
 
 
 def quarantined_sales(checked: DataFrame) -> DataFrame:
@@ -206,25 +198,17 @@ def checked_stock_rows(
 
 def replay_fact_stock(checked: DataFrame, with_keys: bool = True) -> DataFrame:
     """Warehouse stock fact after every nightly batch: one row per accepted reading id."""
-    accepted = checked.where(F.size("reasons") == 0).select(
+    return replay(LOADS["fact_stock"], warehouse_stock_values(checked), with_keys)
+
+
+def warehouse_stock_values(checked: DataFrame) -> DataFrame:
+    """Accepted readings in the warehouse fact's types; an opening value too large for its type is null."""
+    return accepted(checked).select(
         "stock_id", "store_id", "product_id", "date_key", "opening_qty", "closing_qty", "inflow", "outflow",
         F.col("opening_value").try_cast("decimal(10,2)").alias("opening_value"),
         F.col("closing_value").cast("decimal(10,2)").alias("closing_value"),
         "loaded_at", "_row_pos", "_batch",
     )
-    value_cols = [
-        "store_id", "product_id", "date_key", "opening_qty", "closing_qty", "inflow", "outflow",
-        "opening_value", "closing_value", "loaded_at",
-    ]
-    return replay_upserts(
-        accepted,
-        keys=["stock_id"],
-        batch_col="_batch",
-        last_order=["loaded_at", "_row_pos"],
-        update_cols=value_cols,
-        key_name="stock_sk" if with_keys else None,
-        key_order=["stock_id"],
-    )
 
 
 def warehouse_stock(raw: RawTables, with_keys: bool = False, calendar: DataFrame | None = None) -> DataFrame:
@@ -239,7 +223,7 @@ def checked_transfer_rows(
     relocations: DataFrame, catalog: DataFrame, shops: DataFrame, calendar: DataFrame | None = None
 ) -> DataFrame:
     """Transfer items with ``loaded_at`` and their rejection ``reasons``."""
-    rows = transfer_lines(relocations).withColumn("loaded_at", F.col("_ingested_at"))
+    rows = transfer_lines(relocations).withColumns({"loaded_at": F.col("_ingested_at"), "_batch": batch_day()})
     products = id_flags(catalog, "id", "_pk", "_product_ok")
     rows = (
         with_calendar_flag(rows, calendar)
@@ -263,23 +247,20 @@ def checked_transfer_rows(
 
 
 def replay_fact_transfers(checked: DataFrame, with_keys: bool = True) -> DataFrame:
-    accepted = checked.where(F.size("reasons") == 0).withColumn("_batch", batch_day("loaded_at"))
-    value_cols = ["date_key", "from_store_id", "to_store_id", "product_id", "quantity", "status", "loaded_at"]
-    return replay_upserts(
-        accepted,
-        keys=["transfer_id", "line_no"],
-        batch_col="_batch",
-        last_order=["loaded_at"],
-        update_cols=value_cols,
-        key_name="transfer_sk" if with_keys else None,
-        key_order=["transfer_id", "line_no"],
-    )
+    return replay(LOADS["fact_transfers"], accepted(checked), with_keys)
 
 
 # ----------------------------------------------------------------------------
 # Dimensions
 # ----------------------------------------------------------------------------
 
+def customer_versions(shoppers: DataFrame) -> DataFrame:
+    return shoppers.select(
+        F.col("id").alias("customer_id"), F.col("name").alias("customer_name"), F.col("cpf_cnpj").alias("tax_id"), "email", "phone",
+        "address", classify_tax_id("cpf_cnpj").alias("customer_type"), F.col("_ingested_at").alias("loaded_at"), "_row_pos", batch_day().alias("_batch"),
+    )
+
+
 def replay_dim_customer(shoppers: DataFrame) -> DataFrame:
     """Customer dimension after every nightly batch.
 
@@ -287,37 +268,19 @@ def replay_dim_customer(shoppers: DataFrame) -> DataFrame:
     new name, email, phone, address, type and load time but keeps its first
     tax id and surrogate key.
     """
-    rows = shoppers.select(
-        "id", "_row_pos", batch_day().alias("_batch"),
-        F.col("name").alias("customer_name"), F.col("cpf_cnpj").alias("tax_id"), "email", "phone", "address",
-        classify_tax_id("cpf_cnpj").alias("customer_type"), F.col("_ingested_at").alias("loaded_at"),
-    )
-    state = replay_upserts(
-        rows,
-        keys=["id"],
-        batch_col="_batch",
-        last_order=["_batch", "_row_pos"],
-        update_cols=["customer_name", "email", "phone", "address", "customer_type", "loaded_at"],
-        first_cols=["tax_id"],
-        key_name="customer_sk",
-    )
-    return state.select(
-        "customer_sk", F.col("id").alias("customer_id"), "customer_name", "tax_id", "email", "phone", "address",
-        "customer_type", "loaded_at",
+    return replay(LOADS["dim_customer"], customer_versions(shoppers))
+
+
+def store_versions(shops: DataFrame) -> DataFrame:
+    return shops.select(
+        F.col("id").alias("store_id"), F.col("name").alias("store_name"), F.col("address").alias("store_address"),
+        F.col("_ingested_at").alias("loaded_at"), "_row_pos", batch_day().alias("_batch"),
     )
 
 
 def replay_dim_store(shops: DataFrame) -> DataFrame:
     """Store dimension after every nightly batch; surrogate keys never change."""
-    rows = shops.select(
-        "id", "_row_pos", batch_day().alias("_batch"), F.col("name").alias("store_name"),
-        F.col("address").alias("store_address"), F.col("_ingested_at").alias("loaded_at"),
-    )
-    state = replay_upserts(
-        rows, keys=["id"], batch_col="_batch", last_order=["_batch", "_row_pos"],
-        update_cols=["store_name", "store_address", "loaded_at"], key_name="store_sk",
-    )
-    return state.select("store_sk", F.col("id").alias("store_id"), "store_name", "store_address", "loaded_at")
+    return replay(LOADS["dim_store"], store_versions(shops))
 
 
 def one_category_per_id(groups: DataFrame) -> DataFrame:
@@ -327,31 +290,93 @@ def one_category_per_id(groups: DataFrame) -> DataFrame:
     )
 
 
-def replay_dim_product(catalog: DataFrame, groups: DataFrame) -> DataFrame:
-    """Product dimension after every nightly batch; the first load time stays."""
-    rows = catalog_with_categories(catalog, one_category_per_id(groups)).select(
-        "id", "_row_pos", batch_day().alias("_batch"),
-        F.col("name").alias("product_name"), F.col("description").alias("product_description"),
+def product_versions(catalog: DataFrame, groups: DataFrame) -> DataFrame:
+    return catalog_with_categories(catalog, one_category_per_id(groups)).select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"), F.col("description").alias("product_description"),
         "category_id", "category_name", "category_description",
         money("sale_price", 10).alias("sale_price"), money("cost_price", 10).alias("cost_price"),
-        "active", F.col("_ingested_at").alias("loaded_at"),
+        "active", F.col("_ingested_at").alias("loaded_at"), "_row_pos", batch_day().alias("_batch"),
     )
-    state = replay_upserts(
-        rows,
-        keys=["id"],
-        batch_col="_batch",
-        last_order=["_batch", "_row_pos"],
-        update_cols=[
-            "product_name", "product_description", "category_id", "category_name", "category_description",
-            "sale_price", "cost_price", "active",
-        ],
-        first_cols=["loaded_at"],
-        key_name="product_sk",
-    )
-    return state.select(
-        "product_sk", F.col("id").alias("product_id"), "product_name", "product_description", "category_id",
-        "category_name", "category_description", "sale_price", "cost_price", "active", "loaded_at",
+
+
+def replay_dim_product(catalog: DataFrame, groups: DataFrame) -> DataFrame:
+    """Product dimension after every nightly batch; the first load time stays."""
+    return replay(LOADS["dim_product"], product_versions(catalog, groups))
+
+
+# ----------------------------------------------------------------------------
+# The rules of each load
+# ----------------------------------------------------------------------------
+
+@dataclass(frozen=True)
+class Load:
+    """How a warehouse table takes the versions that land each night.
+
+    ``columns`` are the table's columns in order, the surrogate key first, then
+    the ``keys``. ``first`` columns keep their first value; all others follow
+    the version that is last by ``last_order``. ``landing`` names the landing
+    table; ``versions`` checks rows of it, and ``values`` turns the accepted
+    ones into the table's columns.
+    """
+    landing: str
+    keys: tuple[str, ...]
+    columns: tuple[str, ...]
+    last_order: tuple[str, ...]
+    versions: Callable[[RawTables, DataFrame], DataFrame]
+    values: Callable[[DataFrame], DataFrame] = lambda checked: accepted(checked)
+    first: tuple[str, ...] = ()
+
+    @property
+    def updated(self) -> list[str]:
+        return [c for c in self.columns[1:] if c not in self.keys + self.first]
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """Checked versions without a reason for rejection; dimensions have no such checks."""
+    return checked.where(F.size("reasons") == 0) if "reasons" in checked.columns else checked
+
+
+def replay(load: Load, versions: DataFrame, with_keys: bool = True) -> DataFrame:
+    """A warehouse table after every nightly batch of accepted versions."""
+    table = replay_upserts(
+        versions, keys=load.keys, batch_col="_batch", last_order=load.last_order, update_cols=load.updated, first_cols=load.first,
+        key_name=load.columns[0] if with_keys else None, key_order=load.keys,
     )
+    return table.select(*load.columns[0 if with_keys else 1:])
+
+
+LOADS = {
+    "dim_customer": Load(
+        "shoppers", ("customer_id",),
+        ("customer_sk", "customer_id", "customer_name", "tax_id", "email", "phone", "address", "customer_type", "loaded_at"),
+        ("_batch", "_row_pos"), lambda raw, rows: customer_versions(rows), first=("tax_id",),
+    ),
+    "dim_store": Load(
+        "shops", ("store_id",), ("store_sk", "store_id", "store_name", "store_address", "loaded_at"),
+        ("_batch", "_row_pos"), lambda raw, rows: store_versions(rows),
+    ),
+    "dim_product": Load(
+        "product_catalog", ("product_id",),
+        ("product_sk", "product_id", "product_name", "product_description", "category_id", "category_name",
+         "category_description", "sale_price", "cost_price", "active", "loaded_at"),
+        ("_batch", "_row_pos"), lambda raw, rows: product_versions(rows, raw.product_groups), first=("loaded_at",),
+    ),
+    "fact_stock": Load(
+        "stock_readings", ("stock_id",),
+        ("stock_sk", "stock_id", "store_id", "product_id", "date_key", "opening_qty", "closing_qty", "inflow", "outflow",
+         "opening_value", "closing_value", "loaded_at"),
+        ("loaded_at", "_row_pos"), lambda raw, rows: checked_stock_rows(rows, raw.product_catalog, raw.shops), warehouse_stock_values,
+    ),
+    "fact_sales": Load(
+        "checkouts", ("sale_id", "line_no"), tuple(FACT_SALES_WAREHOUSE_COLUMNS), ("loaded_at",),
+        lambda raw, rows: checked_sale_lines(rows, raw.product_catalog, raw.shops, raw.shoppers), warehouse_sales_values,
+    ),
+    "fact_transfers": Load(
+        "relocations", ("transfer_id", "line_no"),
+        ("transfer_sk", "transfer_id", "line_no", "date_key", "from_store_id", "to_store_id", "product_id", "quantity", "status", "loaded_at"),
+        ("loaded_at",), lambda raw, rows: checked_transfer_rows(rows, raw.product_catalog, raw.shops),
+    ),
+}
 
 
 # ----------------------------------------------------------------------------
