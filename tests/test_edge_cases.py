@@ -59,6 +59,8 @@ def test_second_night_replaces_tables_and_a_failure_keeps_them(spark):
     assert pipeline.run_tables(spark, root, nights[1], "silver", build(9))[0][2] == 5  # already done in this run
     broken = [("t", lambda: spark.range(4).select(F.raise_error(F.lit("made-up failure")).alias("id")))]
     assert pipeline.run_tables(spark, root, nights[2], "silver", broken)[0][3] == "failed"
+    twice = [("fact_stock", lambda: spark.range(4).selectExpr("id % 2 AS stock_id"))]
+    assert pipeline.run_tables(spark, root, nights[2], "silver", twice, pipeline.repeated_key)[0][4] == "fact_stock: 2 repeated values of (stock_id)"
     assert pipeline.read_silver(spark, root, "t").count() == 5
 
 

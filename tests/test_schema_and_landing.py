@@ -69,11 +69,11 @@ def test_extract_and_land_from_file_endpoints(spark):
             fh.write(json.dumps(body))
     root = scratch_dir(spark, "bronze-test")
     run = dt.datetime(2025, 6, 30)
-    report = pipeline.extract_and_land(
+    report = pipeline.fetch_and_land(
         spark, f"file://{folder}", root, run, entities=["customers", "products", "sales", "stock"], suffix=".json"
     )
-    got = {r.entity: (r.payloads, r.records, r.rejected) for r in report.collect()}
-    assert got == {"customers": (1, 2, 0), "products": (1, 1, 0)}
+    got = {r.entity: (r.attempts, r.status, r.records) for r in report.collect()}
+    assert got == {"customers": (1, "landed", 2), "products": (1, "landed", 1), "sales": (1, "rejected", 0), "stock": (3, "failed", 0)}
     landed = spark.read.parquet(root).where(F.col("entity") == "customers").orderBy("record_pos").collect()
     assert [json.loads(r.record_json)["name"] for r in landed] == ["Ana", "Bia"]
     assert all(r._ingestion_timestamp == run for r in landed)
@@ -83,7 +83,7 @@ def test_warehouse_load_quarantines_or_fails(spark, sf0001):
     root = scratch_dir(spark, "load-test")
     status = {r.table_name: (r.status, r.row_count) for r in pipeline.load_warehouse(spark, sf0001, root).collect()}
     assert all(s == "ok" for s, _ in status.values())
-    quarantine = spark.read.parquet(f"{root}/quarantine/fact_sales")
+    quarantine = pipeline.table_store(spark, root, "quarantine").read("fact_sales")
     assert quarantine.count() > 0 and quarantine.where(F.size("reasons") == 0).count() == 0
     strict = pipeline.load_warehouse(spark, sf0001, scratch_dir(spark, "load-test"), ["fact_sales", "nothing"], "fail")
     got = {r.table_name: r.status for r in strict.collect()}
@@ -117,3 +117,40 @@ def test_raw_export_writes_one_dataset_per_valid_payload(spark, sf001):
             assert data.count() == r.record_count and "_ingestion_timestamp" not in data.columns
         else:
             assert r.path is None and r.record_count == 0
+
+
+REPLIES = "payload_id long, entity string, run_at timestamp_ntz, fetched_at timestamp_ntz, attempt int, http_status int, error string, body string"
+NIGHTS = [dt.datetime(2025, 6, d) for d in (1, 2, 3, 4)]
+
+
+def _replies(spark, rows):
+    # Made-up replies: (entity, night, attempt, status, body).
+    return spark.createDataFrame([(i, e, NIGHTS[n], NIGHTS[n], a, s, None, b) for i, (e, n, a, s, b) in enumerate(rows)], REPLIES)
+
+
+def test_only_the_reply_that_ends_the_attempts_lands(spark):
+    from vitrine.sources import bronze
+
+    two, one = '[{"id": 1}, {"id": 2}]', '[{"id": 3}]'
+    replies = _replies(spark, [
+        ("sales", 0, 1, 503, None), ("sales", 0, 2, 200, two), ("sales", 0, 3, 200, one), ("sales", 0, 2, 200, one),
+        ("stock", 0, 2, 200, one), ("stores", 0, 1, 200, "[]"), ("stores", 0, 2, 200, one), ("receipts", 0, 1, 200, '[{"id"'), ("receipts", 0, 2, None, one),
+        ("sales", 1, 3, 500, two), ("sales", 1, 4, 200, two), ("carriers", 1, 1, 200, one)])
+    root = scratch_dir(spark, "replies-test")
+    for _ in range(2):
+        got = {(r.run_at.day, r.entity): (r.attempts, r.status, r.records) for r in bronze.land_replies(replies, root).collect()}
+        assert got == {(1, "sales"): (2, "landed", 2), (1, "stock"): (2, "landed", 1), (1, "stores"): (1, "rejected", 0), (1, "receipts"): (3, "failed", 0),
+                       (2, "sales"): (3, "failed", 0), (2, "carriers"): (1, "landed", 1)}
+        assert bronze.read_bronze(spark, root).count() == 4
+
+
+def test_alerts_on_failed_landings_and_changed_fields(spark):
+    from vitrine.sources import bronze
+
+    payloads = _replies(spark, [
+        ("sales", 0, 1, 200, '[{"id": 1, "old": null}]'), ("sales", 1, 1, 200, '"invalid"'), ("sales", 1, 2, 503, None),
+        ("sales", 2, 1, 200, '{"id": [1], "Zed": [2]}'), ("sales", 2, 1, 200, '[{"abc": 2}]'), ("sales", 2, 2, 200, "[]"), ("sales", 3, 1, 200, '[{"id": 1, "Zed": 1, "abc": 3}]')])
+    root = scratch_dir(spark, "alerts-test")
+    bronze.land(payloads, root)
+    got = {(r.run_at.day, r.alert): r.details for r in bronze.build_landing_alerts(payloads, bronze.read_bronze(spark, root)).collect()}
+    assert got == {(2, "not_landed"): ["null", "other"], (3, "partly_rejected"): ["empty"], (3, "fields_gone"): ["old"], (3, "fields_new"): ["Zed", "abc"]}

@@ -78,7 +78,7 @@ def load_nights(store: TableStore, raw: RawTables, name: str, until: dt.date) ->
     offered = store.write(f"{name}_versions", versions, run)
     if offered.error:
         return [Version(name, run, None, upto=since, error=offered.error)]
-    checked = store.spark.read.parquet(offered.folder)
+    checked = store.open(offered)
     stored, rows = store.read(name), now.row_count if now else 0
     written = [
         store.write(name, lambda: merge_nights(stored, load, checked, rows + 1), run, lambda t: broken_rules(t, name), upto=until),

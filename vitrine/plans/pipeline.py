@@ -1,10 +1,10 @@
 """The nightly job: land payloads, build the silver tables, load the warehouse.
 
-Every table is written as its own Parquet dataset under one root folder.
-Each finished table leaves a status row under ``_status``; a restarted run
-with the same root and run time skips tables already finished, so a stop in
-the middle resumes at the first unfinished table. A failing table is reported
-with its error and the others still run.
+Each stage keeps its tables in a store of its own under one root folder. A
+table is written once and joins the store's log when it is whole and checked;
+a restarted run with the same root and run time skips tables already there, so
+a stop in the middle resumes at the first unfinished table. A failing table is
+reported with its error, keeps its previous version, and the others still run.
 """
 
 from __future__ import annotations
@@ -16,35 +16,27 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.plans import silver, warehouse
+from vitrine.plans.schema import broken_rules, duplicate_keys
 from vitrine.session import path_exists, scratch_dir, use_utc
 from vitrine.sources import bronze
 from vitrine.sources.raw import RawTables
+from vitrine.sources.store import TableStore
 
 SILVER_TABLES = [
     ("dim_customer", "dimension"), ("dim_product", "dimension"), ("dim_store", "dimension"), ("dim_date", "dimension"),
     ("fact_sales", "fact"), ("fact_stock", "fact"), ("fact_transfers", "fact"),
 ]
 WAREHOUSE_ORDER = ["dim_date", "dim_customer", "dim_store", "dim_product", "fact_stock", "fact_sales", "fact_transfers"]
-STATUS_SCHEMA = "stage string, table_name string, row_count bigint, status string, error string"
+SILVER_KEYS = {
+    "dim_customer": ("customer_id", "tax_id"), "dim_store": ("store_id",), "dim_date": ("date_key",), "fact_sales": ("sale_id", "line_no"),
+    "fact_stock": ("stock_id",), "fact_transfers": ("transfer_id", "line_no"),
+}
 FIRST_CALENDAR_LOAD_END = dt.date(2024, 6, 30)
 
 
-def _status_path(root: str, run: dt.datetime) -> str:
-    return f"{root}/_status/{run.strftime('%Y%m%dT%H%M%S.%f')}"
-
-
-def finished(spark: SparkSession, root: str, run: dt.datetime) -> dict[tuple[str, str], int]:
-    """(stage, table) -> row count of the tables that the run of this time already finished."""
-    if not path_exists(spark, _status_path(root, run)):
-        return {}
-    rows = spark.read.schema(STATUS_SCHEMA).parquet(_status_path(root, run)).where("status = 'ok'").collect()
-    return {(r["stage"], r["table_name"]): r["row_count"] for r in rows}
-
-
-def _record(spark: SparkSession, root: str, run: dt.datetime, stage: str, table: str, count, status: str, error) -> tuple:
-    row = (stage, table, count, status, error)
-    spark.createDataFrame([row], STATUS_SCHEMA).write.mode("append").parquet(_status_path(root, run))
-    return row
+def table_store(spark: SparkSession, root: str, stage: str) -> TableStore:
+    """The published tables of one stage."""
+    return TableStore(spark, f"{root}/{stage}")
 
 
 def run_tables(
@@ -53,33 +45,32 @@ def run_tables(
     run: dt.datetime,
     stage: str,
     builders: Sequence[tuple[str, Callable[[], DataFrame]]],
-    resume: bool = True,
+    check: Callable[[DataFrame, str], str | None] | None = None,
 ) -> list[tuple]:
-    """Build and write each table in order; one status row per table.
+    """Build, check and publish each table in order; one status row per table.
 
-    A table is first built in a folder of this run and replaces its previous
-    version only when that has succeeded, so a failing table keeps its old
-    rows. The count comes from an ``observe`` metric of the write itself.
+    ``check`` gets the written table and its name, and returns what is wrong
+    with it. The run time is also the tables' recorded write time.
     """
-    done = finished(spark, root, run) if resume else {}
-    out = []
+    store = table_store(spark, root, stage)
+    done, out = store.finished(run.isoformat()), []
     for name, build in builders:
-        if (stage, name) in done:
-            out.append((stage, name, done[(stage, name)], "ok", None))
-            continue
-        try:
-            df = build()
-            built = f"{root}/_built/{run.strftime('%Y%m%dT%H%M%S.%f')}/{stage}/{name}"
-            obs = Observation(f"{stage}_{name}")
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(built)
-            spark.read.schema(df.schema).parquet(built).write.mode("overwrite").parquet(f"{root}/{stage}/{name}")
-            count = obs.get["rows"]
-            out.append(_record(spark, root, run, stage, name, count, "ok", None))
-        except Exception as exc:
-            out.append(_record(spark, root, run, stage, name, 0, "failed", f"{type(exc).__name__}: {exc}"))
+        version = done.get(name)
+        if version is None:
+            version = store.write(name, build, run.isoformat(), (lambda t: check(t, name)) if check else None,
+                                  written_at=run.replace(tzinfo=None))
+            store.publish([version])
+        out.append((stage, name, version.row_count, "failed" if version.error else "ok", version.error))
     return out
 
 
+def repeated_key(table: DataFrame, name: str) -> str | None:
+    """An error text if a silver table holds a key twice; the catalogue may repeat products."""
+    key = SILVER_KEYS.get(name)
+    repeated = duplicate_keys(table, key).count() if key else 0
+    return f"{name}: {repeated} repeated values of ({', '.join(key)})" if repeated else None
+
+
 def silver_builders(raw: RawTables, run_ts: dt.datetime) -> list[tuple[str, Callable[[], DataFrame]]]:
     """Table builders in build order; every row gets the run's ``loaded_at``."""
     stamp = F.lit(run_ts).cast("timestamp_ntz")
@@ -103,24 +94,24 @@ def build_silver_table(spark: SparkSession, base_dir: str, root: str, name: str,
     builders = dict(silver_builders(RawTables(spark, base_dir), run_ts))
     if name not in builders:
         raise ValueError(f"unknown silver table {name!r}; known: {sorted(builders)}")
-    df = builders[name]()
     if save:
-        df.write.mode("overwrite").parquet(f"{root}/silver/{name}")
-        return spark.read.parquet(f"{root}/silver/{name}")
-    return df
+        error = run_tables(spark, root, run_ts, "silver", [(name, builders[name])], repeated_key)[0][4]
+        if error:
+            raise RuntimeError(error)
+        return read_silver(spark, root, name, required=True)
+    return builders[name]()
 
 
 def read_silver(spark: SparkSession, root: str, name: str, required: bool = False) -> DataFrame | None:
     """A saved silver table; ``None`` when missing, unless ``required``, which raises."""
-    if path_exists(spark, f"{root}/silver/{name}"):
-        return spark.read.parquet(f"{root}/silver/{name}")
-    if required:
+    table = table_store(spark, root, "silver").read(name)
+    if table is None and required:
         raise FileNotFoundError(f"silver table {name!r} has not been built under {root}")
-    return None
+    return table
 
 
 def build_silver(spark: SparkSession, base_dir: str, root: str, run_ts: dt.datetime) -> DataFrame:
-    rows = run_tables(spark, root, run_ts, "silver", silver_builders(RawTables(spark, base_dir), run_ts))
+    rows = run_tables(spark, root, run_ts, "silver", silver_builders(RawTables(spark, base_dir), run_ts), repeated_key)
     kinds = dict(SILVER_TABLES)
     return spark.createDataFrame(
         [(t, kinds[t], c, s, e) for _, t, c, s, e in rows],
@@ -134,13 +125,13 @@ def silver_table_statistics(spark: SparkSession, root: str, tables=SILVER_TABLES
     Missing tables are left out. File sizes come from a ``binaryFile`` listing
     that reads only paths and lengths.
     """
-    parts = []
+    parts, store = [], table_store(spark, root, "silver")
+    saved = store.current()
     for name, kind in tables:
-        path = f"{root}/silver/{name}"
-        if not path_exists(spark, path):
+        if name not in saved or not saved[name].folder:
             continue
-        table = spark.read.parquet(path)
-        sizes = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).agg(
+        table = store.open(saved[name])
+        sizes = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(saved[name].folder).agg(
             F.sum("length").alias("_bytes")
         )
         counts = table.agg(F.count(F.lit(1)).alias("row_count")).withColumn("_g", F.lit(0))
@@ -246,46 +237,42 @@ def load_warehouse(
                 todo.append((t, _refuse(t, q[2])))
                 continue
         todo.append((t, builders[t]))
-    done = {t: (c, s) for _, t, c, s, _ in run_tables(spark, root, run_ts, "warehouse", todo)}
-    rows = []
-    for t in WAREHOUSE_ORDER:
-        if t in done:
-            rows.append((t, "ok" if done[t][1] == "ok" else "failed", done[t][0]))
-        else:
-            rows.append((t, "skipped", None))
-    rows += [(t, "unknown", None) for t in selection if t not in builders]
-    return spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
+    done = {t: (t, status, count, error) for _, t, count, status, error in run_tables(spark, root, run_ts, "warehouse", todo, broken_rules)}
+    rows = [done.get(t, (t, "skipped", None, None)) for t in WAREHOUSE_ORDER]
+    rows += [(t, "unknown", None, None) for t in selection if t not in builders]
+    return spark.createDataFrame(rows, "table_name string, status string, row_count bigint, error string")
 
 
 def nightly(spark: SparkSession, base_dir: str, root: str, run_ts: dt.datetime) -> DataFrame:
     """Land, transform and load under one run time; one status row per stage and table."""
     use_utc(spark)
     raw = RawTables(spark, base_dir)
-    rows = []
     bronze_root = f"{root}/bronze"
-    done = finished(spark, root, run_ts)
-    if ("bronze", "_all") not in done:
+
+    def land() -> DataFrame:
         bronze.write_snapshots(bronze.landing_rows(raw.api_payloads), bronze_root)
-        _record(spark, root, run_ts, "bronze", "_all", 0, "ok", None)
-    landed = bronze.read_bronze(spark, bronze_root).groupBy("entity").agg(F.count(F.lit(1)).alias("row_count"))
-    for r in landed.collect():
-        rows.append(("bronze", r["entity"], r["row_count"], "ok"))
-    for _, t, c, s, _ in run_tables(spark, root, run_ts, "silver", silver_builders(raw, run_ts)):
-        rows.append(("silver", t, c, s))
-    wh = load_warehouse(spark, base_dir, root, run_ts=run_ts)
-    for r in wh.collect():
-        rows.append(("warehouse", r["table_name"], r["row_count"], r["status"]))
-    return spark.createDataFrame(rows, "stage string, table_name string, row_count bigint, status string")
-
-
-def extract_and_land(
+        return bronze.read_bronze(spark, bronze_root).groupBy("entity").agg(F.count(F.lit(1)).alias("row_count"))
+
+    error = run_tables(spark, root, run_ts, "landing", [("entities", land)])[0][4]
+    landed = table_store(spark, root, "landing").read("entities")
+    rows = [("bronze", r["entity"], r["row_count"], "ok", None) for r in landed.collect()] if landed is not None else []
+    if error:
+        rows.append(("bronze", "entities", 0, "failed", error))
+    for _, t, c, s, e in run_tables(spark, root, run_ts, "silver", silver_builders(raw, run_ts), repeated_key):
+        rows.append(("silver", t, c, s, e))
+    for r in load_warehouse(spark, base_dir, root, run_ts=run_ts).collect():
+        rows.append(("warehouse", r["table_name"], r["row_count"], r["status"], r["error"]))
+    return spark.createDataFrame(rows, "stage string, table_name string, row_count bigint, status string, error string")
+
+
+def fetch_and_land(
     spark: SparkSession, base_url: str, bronze_root: str, run_ts: dt.datetime, entities=None, suffix: str = ""
 ) -> DataFrame:
-    """Fetch the API's entity endpoints and land every valid body as this run's snapshots.
+    """Fetch the API's entity endpoints and land every good body as this run's snapshots.
 
-    One failed endpoint does not stop the others; its row reports the error.
-    The fetched rows are written once (as this run's payload table) before
-    landing, so a body is fetched once even though landing reads it twice.
+    One failed endpoint does not stop the others. The replies are written once
+    (as this run's payload table) before landing, so a body is fetched once
+    even though landing reads it twice.
     """
     from vitrine.sources.rest import fetch_endpoints
 
@@ -295,35 +282,21 @@ def extract_and_land(
         F.lit(run_ts).cast("timestamp_ntz").alias("run_at"), "fetched_at", F.col("attempts").alias("attempt"),
         "http_status", "error", F.col("payload").alias("body"),
     )
-    payload_path = f"{bronze_root}/_payloads/run={run_ts.strftime('%Y%m%dT%H%M%S')}"
-    payloads.write.mode("overwrite").parquet(payload_path)
-    return bronze.land(spark.read.parquet(payload_path), bronze_root)
+    replies = scratch_dir(spark, "replies")
+    payloads.write.parquet(replies)
+    return bronze.land_replies(spark.read.schema(payloads.schema).parquet(replies), bronze_root)
 
 
-def expire_by_age(spark: SparkSession, root: str, run_ts: dt.datetime, days: int = 30, delete: bool = True) -> DataFrame:
-    """Derived tables under ``root/silver`` last written strictly more than ``days`` days before the run.
+def expire_by_age(spark: SparkSession, root: str, run_ts: dt.datetime, days: int = 30) -> DataFrame:
+    """Withdraw the silver tables written more than ``days`` days before the run.
 
-    Whole tables expire, never single part files. Returns each table's last
-    write time and whether it expired (and, with ``delete``, was removed).
+    Whole tables expire, by their recorded write times. Returns each table's
+    last write time and whether it expired.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/silver").select(
-        "path", "modificationTime"
-    )
-    table = F.regexp_extract("path", r"/silver/([^/]+)/[^/]+$", 1)
-    ages = files.groupBy(table.alias("table_name")).agg(F.max("modificationTime").alias("last_written"))
-    cutoff = F.lit(run_ts - dt.timedelta(days=days)).cast("timestamp")
-    report = ages.withColumn("expired", F.col("last_written") < cutoff).withColumn(
-        "last_written", F.col("last_written").cast("timestamp_ntz")
-    )
-    rows = report.collect()
-    if delete:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for r in rows:
-            if r["expired"]:
-                path = jvm.org.apache.hadoop.fs.Path(f"{root}/silver/{r['table_name']}")
-                path.getFileSystem(conf).delete(path, True)
-    return spark.createDataFrame([tuple(r) for r in rows], "table_name string, last_written timestamp_ntz, expired boolean")
+    run_ts = run_ts.replace(tzinfo=None)
+    found = table_store(spark, root, "silver").expire(run_ts - dt.timedelta(days=days), run_ts.isoformat())
+    rows = [(name, written, expired) for name, (written, expired) in sorted(found.items())]
+    return spark.createDataFrame(rows, "table_name string, last_written timestamp_ntz, expired boolean")
 
 
 # ----------------------------------------------------------------------------
@@ -363,8 +336,9 @@ def nightly_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def retain_by_age(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
-    """Build the silver tables in a new folder, then expire those older than ``days`` days there."""
-    root = scratch_dir(spark, "silver")
-    run_ts = _now()
-    build_silver(spark, base_dir, root, run_ts)
+    """Silver tables of a past run, of which only the dimensions were built again since: the facts expire."""
+    root, run_ts = scratch_dir(spark, "silver"), _now()
+    build_silver(spark, base_dir, root, run_ts - dt.timedelta(days=days + 1))
+    builders = [b for b in silver_builders(RawTables(spark, base_dir), run_ts) if b[0].startswith("dim")]
+    run_tables(spark, root, run_ts, "silver", builders, repeated_key)
     return expire_by_age(spark, root, run_ts, days)

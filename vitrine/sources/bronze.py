@@ -76,6 +76,65 @@ def land(payloads: DataFrame, bronze_root: str) -> DataFrame:
     return snapshot_report(payloads, read_bronze(payloads.sparkSession, bronze_root))
 
 
+def first_good_replies(replies: DataFrame, tries: int = 3) -> DataFrame:
+    """What came of each endpoint of each run: attempts made, the reply that ended them, and its status.
+
+    Attempts are made in turn, up to ``tries``, until one gives a JSON body
+    without an HTTP error; one that has no reply failed. ``status`` is
+    'failed' if none did, 'landed' if the body holds records, else 'rejected'.
+    Of several replies to one attempt the one with the least ``payload_id`` counts.
+    """
+    shaped = with_shape(replies)
+    good = F.coalesce(F.col("http_status") < 400, F.lit(False)) & ~F.col("shape").isin("null", "invalid_json")
+    one = shaped.groupBy("run_at", "entity", "attempt").agg(
+        F.min_by(F.struct("payload_id", "is_valid", good.alias("good")), "payload_id").alias("reply"))
+    ended = F.col("reply.good") & F.col("attempt").between(1, tries)
+    first = one.groupBy("run_at", "entity").agg(
+        F.min(F.when(ended, F.struct("attempt", "reply.payload_id", "reply.is_valid"))).alias("end"))
+    return first.select(
+        "run_at", "entity", F.coalesce("end.attempt", F.lit(tries)).cast("int").alias("attempts"),
+        F.when(F.col("end").isNull(), "failed").when(F.col("end.is_valid"), "landed").otherwise("rejected").alias("status"),
+        F.col("end.payload_id").alias("payload_id"),
+    )
+
+
+def land_replies(replies: DataFrame, bronze_root: str) -> DataFrame:
+    """Land the reply that each endpoint's attempts ended with, and report attempts, status and records.
+
+    Failed and rejected endpoints write nothing and stop no other. Landing a
+    run again replaces its snapshots.
+    """
+    spark = replies.sparkSession
+    outcomes = first_good_replies(replies)
+    chosen = outcomes.where("status = 'landed'").select("payload_id")
+    write_snapshots(landing_rows(replies.join(chosen, "payload_id", "left_semi")), bronze_root)
+    records = read_bronze(spark, bronze_root).groupBy(F.col("_entity_name").alias("entity"), F.col("_ingestion_timestamp").alias("run_at")).agg(
+        F.count(F.lit(1)).alias("records"))
+    landed = F.when(F.col("status") == "landed", F.col("records"))
+    return outcomes.join(records, ["run_at", "entity"], "left").select(
+        "run_at", "entity", "attempts", "status", F.coalesce(landed, F.lit(0)).alias("records"))
+
+
+def build_landing_alerts(payloads: DataFrame, landed: DataFrame) -> DataFrame:
+    """Runs whose payloads did not all land, and fields that came or went since the entity's snapshot before.
+
+    Each alert has sorted ``details``: the reasons of rejection, or field names.
+    """
+    calls = with_shape(payloads).groupBy("entity", "run_at").agg(
+        F.max("is_valid").alias("has_snapshot"), F.array_sort(F.collect_set("reason")).alias("details"))
+    trouble = calls.select("entity", "run_at", F.when(F.col("has_snapshot"), "partly_rejected").otherwise("not_landed").alias("alert"), "details")
+    # Field names are few, so sets of them are small however many records a snapshot has.
+    fields = landed.select(
+        F.col("_entity_name").alias("entity"), F.col("_ingestion_timestamp").alias("run_at"), F.explode_outer(F.json_object_keys("record_json")).alias("field"),
+    ).groupBy("entity", "run_at").agg(F.collect_set("field").alias("fields"))
+    before = fields.withColumn("before", F.lag("fields").over(Window.partitionBy("entity").orderBy("run_at")))
+    changes = before.select("entity", "run_at", F.explode(F.array(
+        F.struct(F.lit("fields_gone").alias("alert"), F.array_sort(F.array_except("before", "fields")).alias("details")),
+        F.struct(F.lit("fields_new").alias("alert"), F.array_sort(F.array_except("fields", "before")).alias("details")),
+    )).alias("change")).select("entity", "run_at", "change.*")
+    return trouble.union(changes).where(F.size("details") > 0)
+
+
 def latest_snapshots(landed: DataFrame) -> DataFrame:
     """Only each entity's newest snapshot.
 
@@ -192,6 +251,16 @@ def bronze_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_bronze_statistics(read_bronze(spark, root))
 
 
+def extract_and_land(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the replies of every run's calls, each endpoint tried up to three times."""
+    return land_replies(RawTables(spark, base_dir).api_payloads, scratch_dir(spark, "bronze"))
+
+
+def landing_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    payloads, root = _landed(spark, base_dir, "bronze")
+    return build_landing_alerts(payloads, read_bronze(spark, root))
+
+
 def retain_latest_snapshots(spark: SparkSession, base_dir: str, keep: int = DEFAULT_KEEP) -> DataFrame:
     """Land all runs into a new folder, then keep the newest ``keep`` snapshots per entity there."""
     _, root = _landed(spark, base_dir, "bronze")

@@ -55,6 +55,7 @@ class StoreApiReader(DataSourceReader):
             try:
                 with urllib.request.urlopen(partition.url, timeout=self.timeout) as resp:
                     body = resp.read().decode("utf-8")
+                    json.loads(body)  # a body cut off on its way is worth another attempt
                     status = getattr(resp, "status", None) or 200
                 fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 yield (partition.entity, partition.url, body, attempt, status, None, fetched)
