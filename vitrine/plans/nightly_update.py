@@ -10,6 +10,7 @@ in one commit; the result and the report are the same as one by one.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -106,9 +107,12 @@ def update_warehouse(spark: SparkSession, base_dir: str, root: str, nights_at_on
         until = nights[k:k + nights_at_once][-1]
         written = [store.write("dim_date", lambda: calendar_from(raw), until.isoformat(), lambda t: broken_rules(t, "dim_date"), upto=until)]
         current = store.current()
-        for name in LOADS:
-            if name not in current or current[name].upto < until:
-                written += load_nights(store, raw, name, until)
+        behind = [name for name in LOADS if name not in current or current[name].upto < until]
+        for kind in ("dim", "fact"):
+            # Tables of a kind do not depend on each other; their jobs share the cluster.
+            with ThreadPoolExecutor(len(LOADS)) as pool:
+                for part in pool.map(lambda name: load_nights(store, raw, name, until), [n for n in behind if n.startswith(kind)]):
+                    written += part
         store.publish(written)
     return store
 
