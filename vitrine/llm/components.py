@@ -43,7 +43,8 @@ def _signature(edges: DataFrame):
     return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
 
-def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
+                  link_rest: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Groups of items joined by chains of similar pairs that share a bucket.
 
     `members` (bucket, item) says which buckets an item is in. `similar` takes
@@ -51,21 +52,28 @@ def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame])
     node and root for every item that is similar to another one.
 
     A bucket of n items is not paired with itself. First each item is compared
-    with the least item of its buckets, which joins most of a large group.
-    After that only items of different groups in one bucket are compared, and
-    buckets whose items are all in one group already drop out. No similar pair
-    of a bucket is missed: its two items end up in one group either way.
+    with the least and the greatest item of its buckets, which joins most of a
+    large group. Buckets whose other items are then all in one group drop out.
+    `link_rest` gets the items of the buckets that are left (bucket, item,
+    root) and returns links that join all similar ones; without it, their items
+    of different groups are compared. No similar pair of a bucket is missed.
     """
-    first = members.groupBy("bucket").agg(F.min("item").alias("first"), F.max("item").alias("last")).filter("first < last")
-    shared = stage(members.join(first.select("bucket", "first"), "bucket"), "shared-buckets")
+    ends = members.groupBy("bucket").agg(F.min("item").alias("first"), F.max("item").alias("last")).filter("first < last")
+    shared = stage(members.join(ends, "bucket"), "shared-buckets")
 
-    stars = stage(similar(shared.filter("item > first").select(F.col("first").alias("a"), F.col("item").alias("b")).distinct()), "stars")
+    with_first = shared.filter("item > first").select(F.col("first").alias("a"), F.col("item").alias("b"))
+    with_last = shared.filter("first < item and item < last").select(F.col("item").alias("a"), F.col("last").alias("b"))
+    stars = stage(similar(with_first.union(with_last).distinct()), "stars")
     groups = components(stars)
-    placed = shared.join(groups.withColumnRenamed("node", "item"), "item", "left")
-    placed = stage(placed.select("bucket", "first", "item", F.coalesce("root", "item").alias("root")), "placed")
+    # The two ends of a bucket have been compared with all others.
+    inner = shared.filter("first < item and item < last").join(groups.withColumnRenamed("node", "item"), "item", "left")
+    placed = stage(inner.select("bucket", "item", F.coalesce("root", "item").alias("root")), "placed")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     open_ = stage(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-    # The least item of a bucket has been compared with all others.
-    a, b = (open_.filter("item > first").select("bucket", F.col("item").alias(n), F.col("root").alias(f"{n}_root")) for n in ("a", "b"))
-    crossing = a.join(b, "bucket").filter("a_root < b_root").select("a", "b").distinct()
-    return components(stars.union(similar(crossing)))
+    return components(stars.union(link_rest(open_) if link_rest else similar(_crossing(open_))))
+
+
+def _crossing(placed: DataFrame) -> DataFrame:
+    """The pairs of items of different groups in one bucket."""
+    a, b = (placed.select("bucket", F.col("item").alias(n), F.col("root").alias(f"{n}_root")) for n in ("a", "b"))
+    return a.join(b, "bucket").filter("a_root < b_root").select("a", "b").distinct()

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import linked_groups
@@ -69,6 +69,31 @@ def probes(simhash_column: str) -> F.Column:
                     F.transform(flips, lambda flip: low.bitwiseXOR(flip) + F.lit(1 << 32)))
 
 
+def link_by_balls(placed: DataFrame) -> DataFrame:
+    """Links that join all fingerprints of a table at 4 or fewer differing bits, without comparing pairs.
+
+    Two fingerprints differ in at most 4 bits exactly if some value lies within
+    2 bits of both. So each gives the values within 2 bits of it, and of all
+    that share a value, each is linked to the least.
+    """
+    flips = F.array(F.lit(0).cast("long"), *[F.lit((1 << i) - (1 << 64 if i == 63 else 0)).cast("long") for i in range(64)])
+    item = F.col("item")
+    ball = F.flatten(F.transform(flips, lambda one, i: F.transform(F.slice(flips, i + 1, 65), lambda two: item.bitwiseXOR(one).bitwiseXOR(two))))
+    # Each row becomes thousands, so rows are dealt evenly first.
+    items = placed.select("item").distinct()
+    items = items.repartition(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    near = items.select("item", F.explode(ball).alias("value"))
+    least = near.withColumn("least", F.min("item").over(Window.partitionBy("value")))
+    return least.filter("least < item").select(F.col("least").alias("a"), F.col("item").alias("b")).distinct()
+
+
+def close_groups(fingerprints: DataFrame, bits: int) -> DataFrame:
+    """Groups of distinct fingerprints (`simhash`) linked at `bits` or fewer differing bits: node and root."""
+    members = fingerprints.select(F.explode(probes("simhash")).alias("bucket"), F.col("simhash").alias("item"))
+    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits
+    return linked_groups(members, lambda pairs: pairs.filter(close), link_by_balls if bits == 4 else None)
+
+
 def near_duplicates(docs: DataFrame, length: int = 4, bits: int = 4) -> DataFrame:
     """The group of near-duplicates of every document.
 
@@ -82,8 +107,7 @@ def near_duplicates(docs: DataFrame, length: int = 4, bits: int = 4) -> DataFram
         raise ValueError("the lookup keys find fingerprints at up to 4 differing bits")
     hashed = stage(simhash(docs, length), "fingerprints")
     distinct = stage(hashed.groupBy("simhash").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    members = distinct.select(F.explode(probes("simhash")).alias("bucket"), F.col("simhash").alias("item"))
-    groups = linked_groups(members, lambda pairs: pairs.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits))
+    groups = close_groups(distinct, bits)
     placed = distinct.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     return hashed.join(placed.join(least, "root").select("simhash", "component_id"), "simhash").select(
