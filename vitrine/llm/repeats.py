@@ -25,6 +25,8 @@ from vitrine.session import ship_with_tasks
 LENGTH = 100
 ANCHOR = 24
 BLOCK = 1 << 18
+BYTES_AT_ONCE = 4 << 20
+ROWS_AT_ONCE = 10_000
 PLACE = np.uint64((1 << 20) - 1)
 
 
@@ -125,20 +127,26 @@ ROW = "anchor long, bytes long, doc long, first long, windows int, lead int, ope
 
 
 def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Anchor ranges of texts. Ranges that repeat one of the same batch are marked as settled at once,
-    and dealt by document, so a passage in very many documents sends one row a batch to its anchor."""
+    """Anchor ranges of texts. Ranges that repeat one among the last few megabytes are marked as settled at once,
+    and dealt by document, so a passage in very many documents sends few rows to its anchor."""
+    def settled(made: list[pd.DataFrame]) -> pd.DataFrame:
+        rows, new = _first_of_each(pd.concat(made, ignore_index=True))
+        return pd.concat([rows[new].assign(open=True), merged_ranges(rows[~new])], ignore_index=True)
+
+    made, size = [], 0
     for batch in batches:
-        made = []
         for doc, text in zip(batch["doc"], batch["text"]):
+            size += len(text)
             for anchor, first, windows, place in anchor_ranges(text):
                 spans = zip(first.tolist(), (first + windows + LENGTH - 1).tolist())
                 digests = np.array([xxhash.xxh3_64_intdigest(text[i:j]) for i, j in spans], np.uint64).view(np.int64)
                 made.append(pd.DataFrame({"anchor": anchor, "bytes": digests, "doc": doc, "first": first,
                                           "windows": windows.astype(np.int32), "lead": (place - first).astype(np.int32)}))
-        if made:
-            rows, new = _first_of_each(pd.concat(made, ignore_index=True))
-            settled = merged_ranges(rows[~new])
-            yield pd.concat([rows[new].assign(open=True), settled], ignore_index=True)
+            if made and size >= BYTES_AT_ONCE:
+                yield settled(made)
+                made, size = [], 0
+    if made:
+        yield settled(made)
 
 
 def merged_ranges(rows: pd.DataFrame) -> pd.DataFrame:
@@ -151,17 +159,30 @@ def merged_ranges(rows: pd.DataFrame) -> pd.DataFrame:
                          "windows": total.astype(np.int32), "lead": np.int32(0), "open": False})
 
 
+def between_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows that come sorted by anchor, some thousands at a time, each anchor's rows together."""
+    held, size = [], 0
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+            size += len(batch)
+        if size >= ROWS_AT_ONCE:
+            rows = pd.concat(held, ignore_index=True)
+            last = int(np.searchsorted(rows["anchor"].to_numpy(), rows["anchor"].iloc[-1]))
+            if last:
+                yield rows[:last]
+            held, size = [rows[last:]], len(rows) - last
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def compare_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Settles ranges with equal bytes; leaves open those whose anchor also has other bytes."""
-    batches = [b for b in batches if len(b)]
-    if not batches:
-        return
-    rows = pd.concat(batches, ignore_index=True)
-    yield rows[~rows["open"]]
-    rows, new = _first_of_each(rows[rows["open"]])
-    yield merged_ranges(rows[~new])
-    left = rows[new]
-    yield left[left.duplicated("anchor", keep=False)]
+    for rows in between_anchors(batches):
+        done = rows[~rows["open"]]
+        rows, new = _first_of_each(rows[rows["open"]])
+        left = rows[new]
+        yield pd.concat([done, merged_ranges(rows[~new]), left[left.duplicated("anchor", keep=False)]], ignore_index=True)
 
 
 def cut_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,10 +195,12 @@ def cut_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def sort_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The repeated windows among open ranges, by anchor."""
-    batches = [b for b in batches if len(b)]
-    if not batches:
-        return
-    rows = pd.concat(batches, ignore_index=True).sort_values(["anchor", "doc", "first"], ignore_index=True)
+    for rows in between_anchors(batches):
+        yield repeated_among(rows)
+
+
+def repeated_among(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values(["anchor", "doc", "first"], ignore_index=True)
     rows = rows.drop_duplicates(["anchor", "doc", "first"], ignore_index=True)
     windows = rows["windows"].to_numpy()
     part = np.repeat(np.arange(len(rows)), windows)
@@ -189,8 +212,8 @@ def sort_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     segment = (anchor * (2 * LENGTH) + place)[order]
     repeated = repeated_windows(rows["part"].tolist(), segment, part[order], offset[order])
     found = order[repeated]
-    yield merged_ranges(pd.DataFrame({"doc": rows["doc"].to_numpy()[part[found]], "first": rows["first"].to_numpy()[part[found]] + offset[found],
-                                      "windows": np.ones(len(found), np.int32)}))
+    return merged_ranges(pd.DataFrame({"doc": rows["doc"].to_numpy()[part[found]], "first": rows["first"].to_numpy()[part[found]] + offset[found],
+                                       "windows": np.ones(len(found), np.int32)}))
 
 
 def strip(text: bytes, firsts: np.ndarray, windows: np.ndarray) -> tuple[bytes, int]:
@@ -219,10 +242,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"),
                         text_or_empty().cast("binary").alias("text"))
     plain = texts.select("doc", "text")
-    compared = stage(plain.mapInPandas(find_anchors, ROW).repartition("anchor").mapInPandas(compare_anchors, ROW), "anchors")
+    compared = stage(plain.mapInPandas(find_anchors, ROW).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare_anchors, ROW), "anchors")
     open_ = compared.filter("open").groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "windows", "lead")).alias("ranges"))
     parts = plain.join(open_, "doc").mapInPandas(cut_ranges, "anchor long, doc long, first long, windows int, lead int, part binary")
-    edges = stage(parts.repartition("anchor").mapInPandas(sort_suffixes, ROW), "edges")
+    edges = stage(parts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(sort_suffixes, ROW), "edges")
     ranges = compared.filter("not open").select("doc", "first", "windows").union(edges.select("doc", "first", "windows"))
     ranges = ranges.groupBy("doc").agg(F.collect_list("first").alias("firsts"), F.collect_list("windows").alias("windows"))
 

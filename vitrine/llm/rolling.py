@@ -9,7 +9,7 @@ import numpy as np
 BASES = (0x5851F42D4C957F2D, 0x2545F4914F6CDD1D, 0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2^64, and of its inverse."""
     inverse = pow(base, -1, 1 << 64)
