@@ -24,6 +24,7 @@ from vitrine.session import ship_with_tasks
 
 LENGTH = 100
 ANCHOR = 24
+ENDS = np.concatenate((np.arange(8), np.arange(LENGTH - 8, LENGTH)))
 BLOCK = 1 << 18
 BYTES_AT_ONCE = 4 << 20
 ROWS_AT_ONCE = 10_000
@@ -91,14 +92,24 @@ def suffix_sort(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, segm
     return order
 
 
-def repeated_windows(parts: list[bytes], segment: np.ndarray, part: np.ndarray, offset: np.ndarray, base: int = 0) -> np.ndarray:
+def repeated_windows(parts: list[bytes], windows_of: np.ndarray, part: np.ndarray, offset: np.ndarray, base: int = 0) -> np.ndarray:
     """Which windows equal an earlier one of their segment; windows come in order of segment and place.
 
-    If two windows with equal hashes turn out to have different bytes, all is
-    done again with hashes of another base.
+    Segments are first split by the 8 bytes at both ends of a window, and
+    windows that are alone then need no sorting. If two windows with equal
+    hashes turn out to have different bytes, all is done again with hashes of
+    another base.
     """
     data = np.frombuffer(b"".join(parts), np.uint8)
     starts = np.concatenate(([0], np.cumsum([len(p) for p in parts])))[part] + offset
+    repeated = np.zeros(len(starts), bool)
+    ends = data[starts[:, None] + ENDS].view(np.uint64)
+    found = np.lexsort((ends[:, 1], ends[:, 0], windows_of))
+    keys = np.column_stack((windows_of.astype(np.uint64), ends))[found]
+    segment = np.cumsum(np.concatenate(([False], (keys[1:] != keys[:-1]).any(1)))[:len(keys)])
+    shared = np.bincount(segment)[segment] > 1
+    found, segment = found[shared], segment[shared]
+    starts = starts[found]
     hashes = PrefixHashes(data, BASES[base])
     order = suffix_sort(data, hashes, starts, segment)
     before, after = order[:-1], order[1:]
@@ -107,9 +118,8 @@ def repeated_windows(parts: list[bytes], segment: np.ndarray, part: np.ndarray,
     for k in range(0, len(same), BLOCK):
         some = same[k:k + BLOCK, None]
         if (data[starts[before[some]] + np.arange(LENGTH)] != data[starts[after[some]] + np.arange(LENGTH)]).any():
-            return repeated_windows(parts, segment, part, offset, base + 1)
-    repeated = np.zeros(len(starts), bool)
-    repeated[after[same]] = True  # equal windows keep their order, so the first of them is the earliest
+            return repeated_windows(parts, windows_of, part, offset, base + 1)
+    repeated[found[after[same]]] = True  # equal windows keep their order, so the first of them is the earliest
     return repeated
 
 
