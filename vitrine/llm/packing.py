@@ -31,8 +31,8 @@ def encoding(path: str) -> tiktoken.Encoding:
 
     The file names bytes by printable characters: most stand for themselves,
     the others for 256 and up in turn. In these vocabularies a merge made
-    earlier has the smaller id, so ids serve as merge ranks. Special tokens
-    are known but never used: their names in a text are ordinary text.
+    earlier has the smaller id, so ids serve as merge ranks. The name of a
+    special token within a text stands for that token.
     """
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
@@ -56,7 +56,7 @@ def tokens(docs: DataFrame, tokenizer: str, width: str) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids = np.append(encoder.encode_to_numpy(text, disallowed_special=()), np.uint32(END))
+                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), np.uint32(END))
                 one = ids.astype(np.uint64) * MIX
                 runs = (one[:-2] * np.uint64(3) + one[1:-1] * np.uint64(5) + one[2:] * np.uint64(7)) * MIX
                 rows.append((len(ids), ids.astype(width).tobytes(),

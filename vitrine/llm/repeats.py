@@ -92,7 +92,7 @@ def suffix_sort(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, segm
     return order
 
 
-def repeated_windows(parts: list[bytes], windows_of: np.ndarray, part: np.ndarray, offset: np.ndarray, base: int = 0) -> np.ndarray:
+def repeated_windows(parts: list[bytes], segments: np.ndarray, part: np.ndarray, offset: np.ndarray, base: int = 0) -> np.ndarray:
     """Which windows equal an earlier one of their segment; windows come in order of segment and place.
 
     Segments are first split by the 8 bytes at both ends of a window, and
@@ -104,8 +104,8 @@ def repeated_windows(parts: list[bytes], windows_of: np.ndarray, part: np.ndarra
     starts = np.concatenate(([0], np.cumsum([len(p) for p in parts])))[part] + offset
     repeated = np.zeros(len(starts), bool)
     ends = data[starts[:, None] + ENDS].view(np.uint64)
-    found = np.lexsort((ends[:, 1], ends[:, 0], windows_of))
-    keys = np.column_stack((windows_of.astype(np.uint64), ends))[found]
+    found = np.lexsort((ends[:, 1], ends[:, 0], segments))
+    keys = np.column_stack((segments.astype(np.uint64), ends))[found]
     segment = np.cumsum(np.concatenate(([False], (keys[1:] != keys[:-1]).any(1)))[:len(keys)])
     shared = np.bincount(segment)[segment] > 1
     found, segment = found[shared], segment[shared]
@@ -118,7 +118,7 @@ def repeated_windows(parts: list[bytes], windows_of: np.ndarray, part: np.ndarra
     for k in range(0, len(same), BLOCK):
         some = same[k:k + BLOCK, None]
         if (data[starts[before[some]] + np.arange(LENGTH)] != data[starts[after[some]] + np.arange(LENGTH)]).any():
-            return repeated_windows(parts, windows_of, part, offset, base + 1)
+            return repeated_windows(parts, segments, part, offset, base + 1)
     repeated[found[after[same]]] = True  # equal windows keep their order, so the first of them is the earliest
     return repeated
 
