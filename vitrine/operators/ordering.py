@@ -66,19 +66,24 @@ def global_rank(df: DataFrame, value_col: str, out_col: str, descending: bool =
     return joined.select(*[df[c] for c in df.columns], out_col)
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+def running_max_before(
+    df: DataFrame, order_col: str, value_col: str, out_col: str, earlier: DataFrame | None = None
+) -> DataFrame:
     """Greatest ``value_col`` over rows whose ``order_col`` (a timestamp) is strictly smaller.
 
-    Rows are blocked by hour of ``order_col``: block maxima (one row per hour)
-    get a running maximum, and each block computes its own strictly-earlier
-    maximum in parallel.
+    ``earlier`` adds rows of the same two columns that count but are not
+    returned. Rows are first reduced to one per instant, so a load that lands
+    all at once is no larger than one row. Instants are blocked by hour: block
+    maxima (one row per hour) get a running maximum, and each block computes
+    its own strictly-earlier maximum in parallel.
     """
-    t = df.withColumns(
-        {"_om": F.unix_micros(F.col(order_col).cast("timestamp")), "_blk": F.date_trunc("hour", F.col(order_col))}
-    )
-    blocks = t.groupBy("_blk").agg(F.max(value_col).alias("_bmax"))
+    rows = df.select(order_col, value_col)
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(order_col, value_col))
+    t = rows.groupBy(order_col).agg(F.max(value_col).alias("_v")).withColumn("_blk", F.date_trunc("hour", F.col(order_col)))
+    blocks = t.groupBy("_blk").agg(F.max("_v").alias("_bmax"))
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_blk", F.max("_bmax").over(before).alias("_prev_blocks"))
-    inside = Window.partitionBy("_blk").orderBy("_om").rangeBetween(Window.unboundedPreceding, -1)
-    t = t.withColumn("_in_block", F.max(value_col).over(inside)).join(F.broadcast(blocks), "_blk")
-    return t.withColumn(out_col, F.greatest("_prev_blocks", "_in_block")).drop("_om", "_blk", "_prev_blocks", "_in_block")
+    inside = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    t = t.withColumn("_in_block", F.max("_v").over(inside)).join(F.broadcast(blocks), "_blk")
+    return df.join(t.select(order_col, F.greatest("_prev_blocks", "_in_block").alias(out_col)), order_col)
