@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from helpers import normalized
 from vitrine.plans import nightly_update, warehouse
 from vitrine.plans.warehouse import LOADS
 from vitrine.session import scratch_dir
+from vitrine.sources.raw import RawTables
 from vitrine.sources.store import TableStore
 
 
@@ -78,3 +80,13 @@ def test_added_rows_and_expiry_by_write_time(spark):
     assert store.expire(day + dt.timedelta(days=5), "x") == {"t": (day, True), "young": (day + dt.timedelta(days=20), False)}
     assert store.read("t") is None and store.read("young").count() == 3
     assert store.expire(day + dt.timedelta(days=5), "y") == {"young": (day + dt.timedelta(days=20), False)}
+
+
+def test_stock_moves_are_worked_out_once_for_several_commits(spark, sf0001, monkeypatch):
+    load, calls = LOADS["fact_stock"], []
+    counted = replace(load, versions=lambda raw, rows: calls.append(1) or load.versions(raw, rows))
+    nights = nightly_update.landed_nights(RawTables(spark, sf0001))
+    monkeypatch.setattr(nightly_update, "LOADS", {"fact_stock": counted})
+    monkeypatch.setattr(nightly_update, "landed_nights", lambda raw: [nights[len(nights) // 2], nights[-1]])
+    store = nightly_update.update_warehouse(spark, sf0001, scratch_dir(spark, "nightly-test"))
+    assert len(calls) == 1 and store.current()["fact_stock"].upto == nights[-1]
