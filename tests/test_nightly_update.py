@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import normalized
-from vitrine.plans import nightly_update, warehouse
+from vitrine.plans import nightly_update, pipeline, warehouse
 from vitrine.plans.warehouse import LOADS
 from vitrine.session import scratch_dir
 from vitrine.sources.raw import RawTables
@@ -90,3 +90,11 @@ def test_stock_moves_are_worked_out_once_for_several_commits(spark, sf0001, monk
     monkeypatch.setattr(nightly_update, "landed_nights", lambda raw: [nights[len(nights) // 2], nights[-1]])
     store = nightly_update.update_warehouse(spark, sf0001, scratch_dir(spark, "nightly-test"))
     assert len(calls) == 1 and store.current()["fact_stock"].upto == nights[-1]
+
+
+def test_a_quarantine_and_its_load_share_the_checked_rows(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    checked = pipeline.checked_once(raw)
+    for builders in (pipeline.quarantine_builders(checked), pipeline.warehouse_builders(raw, checked)):
+        assert not [f for f in builders["fact_stock"]().inputFiles() if "stock_readings" in f]
+    assert checked("fact_stock") is checked("fact_stock")
